@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
+from tonal.operators import serving
 from tonal.sources import catalog as catalog_source
 from tonal.sources import notes as note_source
 from tonal.sources import search_log
@@ -75,3 +76,13 @@ class Corpus:
     @cached_property
     def search_log(self) -> DataFrame:
         return search_log.clean_search_log(self.search_requests)
+
+    @cached_property
+    def keys_table(self) -> DataFrame:
+        """The keys table the searches read: fresh keys over saved ones."""
+        return serving.upsert_keys(self.keys, self.saved_keys)
+
+    @cached_property
+    def chords_table(self) -> DataFrame:
+        """The chords table the searches read: fresh recordings replace saved ones."""
+        return serving.replace_chords(self.keys.select("id"), self.chords, self.saved_chords)
