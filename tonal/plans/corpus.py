@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
 from tonal.operators import serving
+from tonal.session import ship_library
 from tonal.sources import catalog as catalog_source
 from tonal.sources import notes as note_source
 from tonal.sources import search_log
@@ -25,6 +26,7 @@ from tonal.sources.tables import (ARCHIVE_MEMBERS, CATALOG_ROWS, NOTE_ROWS,
 
 class Corpus:
     def __init__(self, spark: SparkSession, tables_dir: str):
+        ship_library(spark)
         self.spark = spark
         self.tables_dir = tables_dir
 

@@ -73,3 +73,32 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tonal/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Python UDFs and ``mapInPandas`` functions live in this package, so the
+    workers must import it. The package is zipped once per application and
+    added with ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tonal-lib-"), "tonal.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

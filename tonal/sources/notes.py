@@ -90,6 +90,14 @@ def read_note_files(note_rows: DataFrame, extra: list[str] | None = None) -> Dat
     return kept_note_lines(note_rows).select(*typed_note_columns(extra))
 
 
+def typed_file_lines(lines: DataFrame) -> DataFrame:
+    """Typed notes of kept files, every line kept (for input read from files,
+    where each line is read exactly once and carries no line number)."""
+    kept = lines.where(is_kept_file(F.col("source_file")))
+    return kept.withColumn("id", file_recording_id(F.col("source_file"))).select(
+        *typed_note_columns())
+
+
 def read_note_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered note CSV files (with header) under ``path`` as raw lines.
 
@@ -98,7 +106,7 @@ def read_note_csv(spark: SparkSession, path: str) -> DataFrame:
     ``line_no`` is null; jobs over CSV input treat every line as distinct.
     """
     raw = (spark.read.schema(NOTE_CSV_SCHEMA)
-           .option("header", True)
+           .option("header", True).option("escape", '"')
            .option("pathGlobFilter", "*.csv")
            .option("recursiveFileLookup", True)
            .csv(path))
