@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
+from tonal.operators import networks
 from tonal.operators import profiles
 from tonal.operators import sequences
 from tonal.plans.corpus import Corpus
@@ -127,3 +128,13 @@ def corpus_subset_keys(spark: SparkSession, tables_dir: str, blocks: int = 4) ->
     """Keys of the first blocks/4 of the recordings by id (all for other values)."""
     corpus = Corpus(spark, tables_dir)
     return sequences.keep_leading_ids(corpus.keys, corpus.notes, blocks)
+
+
+def chord_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each chord in the corpus-wide chord-transition network."""
+    return networks.chord_rank(sequences.chord_transitions(Corpus(spark, tables_dir).chords))
+
+
+def profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Recordings grouped into k clusters of similar pitch-class distribution."""
+    return networks.profile_clusters(profiles.recording_weights(Corpus(spark, tables_dir).notes), k)
