@@ -63,15 +63,16 @@ def with_best_chord(measures: DataFrame) -> DataFrame:
     ``score * 128 + (127 - ord)``, so a single ``array_max`` picks the best
     score and, among equal scores, the earliest chord.
     """
-    f = floored_weights()
     packed = F.array_max(F.transform(
-        vocabulary(), lambda c: _score(f, c) * _PACK + (_PACK - 1 - c["ord"])))
+        vocabulary(), lambda c: _score(F.col("_f"), c) * _PACK + (_PACK - 1 - c["ord"])))
     names = F.array(*[F.lit(c.name) for c in CHORDS])
     best_ord = (_PACK - 1) - F.pmod(F.col("_packed"), F.lit(_PACK))
-    return (measures.withColumn("_packed", packed)
-            .withColumn("score", F.shiftright(F.col("_packed"), 7))
+    score = F.shiftright(F.col("_packed"), 7)
+    return (measures.withColumn("_f", floored_weights())
+            .withColumn("_packed", packed).drop("_f")
+            .withColumn("score", score)
             .withColumn("chord_value",
-                        F.when(F.col("score") < 0, F.lit("")).otherwise(names[best_ord]))
+                        F.when(score < 0, F.lit("")).otherwise(names[best_ord]))
             .drop("_packed"))
 
 
@@ -100,11 +101,11 @@ def detect_chords(notes: DataFrame, include_last: bool = False) -> DataFrame:
 
 def score_chords(notes: DataFrame) -> DataFrame:
     """Every analysable measure against all 115 chords: 115 rows per measure."""
-    f = floored_weights()
     rows = F.transform(vocabulary(), lambda c: F.struct(
         c["ord"].alias("chord_ord"), c["name"].alias("chord_value"),
-        _score(f, c).alias("score")))
-    return measures_to_score(notes).select("id", "measure", F.inline(rows))
+        _score(F.col("_f"), c).alias("score")))
+    measures = measures_to_score(notes).withColumn("_f", floored_weights())
+    return measures.select("id", "measure", F.inline(rows))
 
 
 def drop_last_chord(chords: DataFrame) -> DataFrame:

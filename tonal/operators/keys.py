@@ -65,10 +65,15 @@ def key_label(tonic: Column) -> Column:
             .otherwise(F.concat(pitch_name(tonic), F.lit(" Major")))
 
 
+def with_tonic(weights: DataFrame) -> DataFrame:
+    """Add tonic_class; the ranked classes are built once per recording."""
+    return (weights.withColumn("_ranked", ranked_classes())
+            .withColumn("tonic_class", tonic_class(F.col("_ranked"))).drop("_ranked"))
+
+
 def keys_from_weights(weights: DataFrame) -> DataFrame:
     """(id, song_key) from (id, w0..w11)."""
-    tonic = weights.withColumn("tonic_class", tonic_class(ranked_classes()))
-    return tonic.select("id", key_label(F.col("tonic_class")).alias("song_key"))
+    return with_tonic(weights).select("id", key_label(F.col("tonic_class")).alias("song_key"))
 
 
 def detect_keys(notes: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def detect_keys(notes: DataFrame) -> DataFrame:
 
 def match_scales(notes: DataFrame) -> DataFrame:
     """The surviving major scale of each recording, before the minor test."""
-    tonic = recording_weights(notes).withColumn("tonic_class", tonic_class(ranked_classes()))
+    tonic = with_tonic(recording_weights(notes))
     return tonic.select("id", "tonic_class", pitch_name(F.col("tonic_class")).alias("tonic"))
 
 

@@ -40,39 +40,41 @@ def detect_chords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_chords_with_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As detect_chords, also scoring each recording's last measure."""
-    return chord_ops.detect_chords(Corpus(spark, tables_dir).notes, include_last=True)
+    return chord_ops.detect_chords(Corpus(spark, tables_dir).analysis_notes, include_last=True)
 
 
 def recording_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.recording_profiles(Corpus(spark, tables_dir).notes)
+    return profiles.recording_profiles(Corpus(spark, tables_dir).analysis_notes)
 
 
 def measure_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.measure_profiles(Corpus(spark, tables_dir).notes)
+    return profiles.measure_profiles(Corpus(spark, tables_dir).analysis_notes)
 
 
 def max_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.max_measure(Corpus(spark, tables_dir).notes)
+    return profiles.max_measure(Corpus(spark, tables_dir).analysis_notes)
 
 
 def rank_pitch_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return key_ops.rank_pitch_classes(Corpus(spark, tables_dir).notes)
+    return key_ops.rank_pitch_classes(Corpus(spark, tables_dir).analysis_notes)
 
 
 def match_scales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return key_ops.match_scales(Corpus(spark, tables_dir).notes)
+    return key_ops.match_scales(Corpus(spark, tables_dir).analysis_notes)
 
 
 def score_chords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chord_ops.score_chords(Corpus(spark, tables_dir).notes)
+    return chord_ops.score_chords(Corpus(spark, tables_dir).analysis_notes)
 
 
 def count_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.count_notes(Corpus(spark, tables_dir).notes)
+    return profiles.count_notes(Corpus(spark, tables_dir).analysis_notes)
 
 
 def instrument_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.instrument_usage(Corpus(spark, tables_dir).notes)
+    notes = note_source.read_note_files(Corpus(spark, tables_dir).note_rows,
+                                        fields=[*note_source.ANALYSIS_FIELDS, "instrument_id"])
+    return profiles.instrument_usage(notes)
 
 
 def chords_reference_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def notes_by_note_value(spark: SparkSession, tables_dir: str,
 
 def recording_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recordings numbered from 0 in ascending id order."""
-    ids = Corpus(spark, tables_dir).notes.select("id").distinct()
+    ids = Corpus(spark, tables_dir).analysis_notes.select("id").distinct()
     return sequences.dense_ordinal(ids, "id")
 
 
@@ -119,7 +121,8 @@ def top_progressions(spark: SparkSession, tables_dir: str, k: int = 4,
 def detect_keys_leading_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys from the first quarter of each recording's notes in file order."""
     corpus = Corpus(spark, tables_dir)
-    notes = note_source.read_note_files(corpus.note_rows, extra=["file_time"])
+    notes = note_source.read_note_files(corpus.note_rows, extra=["file_time"],
+                                        fields=note_source.ANALYSIS_FIELDS)
     return key_ops.detect_keys(sequences.leading_share(
         notes, "id", ["file_time", "source_file", "line_no"], divisor=4))
 
@@ -127,7 +130,7 @@ def detect_keys_leading_quarter(spark: SparkSession, tables_dir: str) -> DataFra
 def corpus_subset_keys(spark: SparkSession, tables_dir: str, blocks: int = 4) -> DataFrame:
     """Keys of the first blocks/4 of the recordings by id (all for other values)."""
     corpus = Corpus(spark, tables_dir)
-    return sequences.keep_leading_ids(corpus.keys, corpus.notes, blocks)
+    return sequences.keep_leading_ids(corpus.keys, corpus.analysis_notes, blocks)
 
 
 def chord_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,4 +140,5 @@ def chord_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     """Recordings grouped into k clusters of similar pitch-class distribution."""
-    return networks.profile_clusters(profiles.recording_weights(Corpus(spark, tables_dir).notes), k)
+    weights = profiles.recording_weights(Corpus(spark, tables_dir).analysis_notes)
+    return networks.profile_clusters(weights, k)

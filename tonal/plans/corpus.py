@@ -62,13 +62,18 @@ class Corpus:
         """Typed notes of kept files (one row per file line)."""
         return note_source.read_note_files(self.note_rows)
 
+    @cached_property
+    def analysis_notes(self) -> DataFrame:
+        """Typed notes with only the fields the key and chord analyses read."""
+        return note_source.read_note_files(self.note_rows, fields=note_source.ANALYSIS_FIELDS)
+
     @cached_property
     def keys(self) -> DataFrame:
-        return key_ops.detect_keys(self.notes)
+        return key_ops.detect_keys(self.analysis_notes)
 
     @cached_property
     def chords(self) -> DataFrame:
-        return chord_ops.detect_chords(self.notes)
+        return chord_ops.detect_chords(self.analysis_notes)
 
     @cached_property
     def catalog(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonal.operators import insights, profiles
 from tonal.plans.corpus import Corpus
 from tonal.sources import catalog as catalog_source
+from tonal.sources import notes as note_source
 
 
 def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +44,9 @@ def approx_distinct_sessions_per_day(spark: SparkSession, tables_dir: str) -> Da
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.approx_duration_quantiles(Corpus(spark, tables_dir).notes)
+    notes = note_source.read_note_files(Corpus(spark, tables_dir).note_rows,
+                                        fields=["start_time", "end_time", "note_value"])
+    return insights.approx_duration_quantiles(notes)
 
 
 def approx_distinct_chords_per_composer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +66,8 @@ def chord_usage_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def composer_pitch_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = Corpus(spark, tables_dir)
-    return insights.composer_pitch_profiles(corpus.catalog, profiles.recording_weights(corpus.notes))
+    return insights.composer_pitch_profiles(corpus.catalog,
+                                            profiles.recording_weights(corpus.analysis_notes))
 
 
 def minor_share_by_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +77,9 @@ def minor_share_by_ensemble(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recording_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = Corpus(spark, tables_dir)
-    return insights.recording_stats(profiles.recording_spans(corpus.notes), corpus.catalog)
+    return insights.recording_stats(profiles.recording_spans(corpus.analysis_notes), corpus.catalog)
 
 
 def orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = Corpus(spark, tables_dir)
-    return insights.orphan_report(corpus.catalog, corpus.notes.select("id"))
+    return insights.orphan_report(corpus.catalog, corpus.analysis_notes.select("id"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonal.functions.timeutil import utc_date
 from tonal.operators import search, serving
 from tonal.plans.corpus import Corpus
+from tonal.session import checkpoint_root
 
 
 def upsert_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def key_changes_since_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chord_rows_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = Corpus(spark, tables_dir)
-    return serving.chord_rows_with_ids(corpus.chords, corpus.notes.select("id"))
+    return serving.chord_rows_with_ids(corpus.chords, corpus.analysis_notes.select("id"))
 
 
 def chord_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,17 +106,28 @@ def search_result_lines(spark: SparkSession, tables_dir: str, kind: str = "key",
     return search.result_lines(kind, hits)
 
 
+def _serving_tables(corpus: Corpus) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Catalog, keys and chords tables, each computed once.
+
+    The replay reads every serving table several times (once per search
+    kind), so they are checkpointed first, as stored tables would be.
+    """
+    checkpoint_root(corpus.spark)
+    return (corpus.catalog.checkpoint(), corpus.keys_table.checkpoint(),
+            corpus.chords_table.checkpoint())
+
+
 def replay_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = Corpus(spark, tables_dir)
-    return search.replay_search_log(corpus.search_log, corpus.catalog,
-                                    corpus.keys_table, corpus.chords_table)
+    catalog, keys_table, chords_table = _serving_tables(corpus)
+    return search.replay_search_log(corpus.search_log, catalog, keys_table, chords_table)
 
 
 def search_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of requests with hits, per search kind and UTC day."""
     corpus = Corpus(spark, tables_dir)
-    replay = search.replay_search_log(corpus.search_log, corpus.catalog,
-                                      corpus.keys_table, corpus.chords_table)
+    catalog, keys_table, chords_table = _serving_tables(corpus)
+    replay = search.replay_search_log(corpus.search_log, catalog, keys_table, chords_table)
     days = corpus.search_log.select("request_id", utc_date(F.col("requested_at")).alias("day"))
     return (replay.join(days, "request_id").groupBy("search_kind", "day").agg(
         F.count(F.lit(1)).alias("n_requests"),

@@ -35,7 +35,7 @@ FILE_NAME_PATTERN = r"\A[0-9]+[.]csv\z"
 
 def file_name(source_file: Column) -> Column:
     """The text after the last '/'."""
-    return F.regexp_extract(source_file, r"([^/]*)\z", 1)
+    return F.substring_index(source_file, "/", -1)
 
 
 def file_recording_id(source_file: Column) -> Column:
@@ -50,44 +50,59 @@ def is_kept_file(source_file: Column) -> Column:
     return file_id.isNotNull() & (file_id <= MAX_RECORDING_ID)
 
 
-def kept_note_lines(note_rows: DataFrame) -> DataFrame:
+def kept_note_lines(note_rows: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Raw lines of kept files, one per (source_file, line_no), with ``id``.
 
-    Lines loaded twice are identical, so any copy stands for the line.
-    Distinct lines with equal content all stay. The deduplication hashes on
-    (source_file, line_no), so one very large file still spreads over all
-    tasks.
+    A line loaded twice is identical in every column, so a ``distinct`` over
+    (source_file, line_no) and the wanted text fields removes exactly the
+    copies while distinct lines with equal content stay. It runs as a hash
+    aggregate on those columns alone, shuffled by all of them, so one very
+    large file still spreads over all tasks.
     """
     kept = note_rows.where(is_kept_file(F.col("source_file")))
-    return (kept.dropDuplicates(["source_file", "line_no"])
+    wanted = ["source_file", "line_no", *(fields if fields is not None else
+                                          [c for c in note_rows.columns
+                                           if c not in ("source_file", "line_no")])]
+    return (kept.select(*wanted).distinct()
             .withColumn("id", file_recording_id(F.col("source_file"))))
 
 
-def typed_note_columns(extra: list[str] | None = None) -> list[Column]:
-    cols = [
-        F.col("id"),
-        F.col("source_file"),
-        F.col("line_no"),
-        signed_integer_value(F.col("start_time")).alias("start_time"),
-        signed_integer_value(F.col("end_time")).alias("end_time"),
-        signed_integer_value(F.col("instrument_id"), "int").alias("instrument_id"),
-        digits_value(F.col("note_id")).alias("note_id"),
-        digits_value(F.col("measure")).alias("measure"),
-        decimal_value(F.col("beat")).alias("beat"),
-        F.col("note_value"),
-        F.col("song_id"),
-    ]
+_TYPED = {
+    "start_time": lambda: signed_integer_value(F.col("start_time")),
+    "end_time": lambda: signed_integer_value(F.col("end_time")),
+    "instrument_id": lambda: signed_integer_value(F.col("instrument_id"), "int"),
+    "note_id": lambda: digits_value(F.col("note_id")),
+    "measure": lambda: digits_value(F.col("measure")),
+    "beat": lambda: decimal_value(F.col("beat")),
+    "note_value": lambda: F.col("note_value"),
+    "song_id": lambda: F.col("song_id"),
+}
+
+# Fields the key and chord analyses read.
+ANALYSIS_FIELDS = ["start_time", "end_time", "note_id", "measure"]
+
+
+def typed_note_columns(extra: list[str] | None = None,
+                       fields: list[str] | None = None) -> list[Column]:
+    chosen = NOTE_TEXT_FIELDS if fields is None else fields
+    cols = [F.col("id"), F.col("source_file"), F.col("line_no")]
+    cols += [_TYPED[f]().alias(f) for f in NOTE_TEXT_FIELDS if f in chosen]
     return cols + [F.col(c) for c in (extra or [])]
 
 
-def read_note_files(note_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def read_note_files(note_rows: DataFrame, extra: list[str] | None = None,
+                    fields: list[str] | None = None) -> DataFrame:
     """Typed notes of kept files, one row per distinct (source_file, line_no).
 
     Times and instrument take an optionally signed integer after trimming
     spaces; pitch and measure take ASCII digits only; beat takes a plain
     decimal. Anything else becomes null, so a dirty field never stops a job.
+    ``fields`` limits the note fields read (all eight by default), so that
+    the de-duplication shuffle carries only what an analysis needs.
     """
-    return kept_note_lines(note_rows).select(*typed_note_columns(extra))
+    chosen = NOTE_TEXT_FIELDS if fields is None else fields
+    lines = kept_note_lines(note_rows, [*chosen, *(extra or [])])
+    return lines.select(*typed_note_columns(extra, chosen))
 
 
 def typed_file_lines(lines: DataFrame) -> DataFrame:
