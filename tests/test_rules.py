@@ -183,3 +183,14 @@ def test_chord_rule_matches_brute_force(spark):
     got = {r["measure"]: (r["chord_value"], r["score"])
            for r in chord_ops.detect_chords(read_note_files(note_rows(spark, rows))).collect()}
     assert got == {m: best(w) for m, w in enumerate(profiles)}
+
+
+def test_vocabulary_frames(spark):
+    from tonal.functions.theory import chord_vocabulary_frame, scale_vocabulary
+
+    scales = {r["tonic_name"]: sorted(r["pitches"]) for r in scale_vocabulary(spark).collect()}
+    assert scales["C"] == [0, 2, 4, 5, 7, 9, 11]
+    assert scales["G"] == sorted([7, 9, 11, 0, 2, 4, 6])
+    chords = chord_vocabulary_frame(spark).orderBy("ord").collect()
+    assert len(chords) == 115 and chords[36]["chord_value"] == "C+"
+    assert chords[36]["quality"] == "Augmented"

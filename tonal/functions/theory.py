@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Pitch-class names, index = pitch number mod 12 (0 = C); sharps only.
@@ -79,3 +79,19 @@ def chord_quality(chord_value: Column) -> Column:
     mapping = F.create_map(*[x for s, q, _, _ in CHORD_QUALITIES
                              for x in (F.lit(s), F.lit(q))])
     return F.when(valid, mapping[suffix])
+
+
+def scale_vocabulary(spark: SparkSession) -> DataFrame:
+    """(tonic, tonic_name, pitches): the 12 major scales."""
+    steps = F.array(*[F.lit(s) for s in MAJOR_SCALE_STEPS])
+    return (spark.range(12).select(F.col("id").cast("int").alias("tonic"))
+            .select("tonic", pitch_name(F.col("tonic")).alias("tonic_name"),
+                    F.transform(steps, lambda s: F.pmod(F.col("tonic") + s, F.lit(12)))
+                    .alias("pitches")))
+
+
+def chord_vocabulary_frame(spark: SparkSession) -> DataFrame:
+    """(ord, chord_value, root, quality, pitches): the 115 chords in order."""
+    rows = [(c.ord, c.name, c.root, c.quality, list(c.pitches)) for c in chord_vocabulary()]
+    return spark.createDataFrame(
+        rows, "ord int, chord_value string, root int, quality string, pitches array<int>")

@@ -80,12 +80,19 @@ def measures_to_score(notes: DataFrame, include_last: bool = False) -> DataFrame
     """Measure weights of the analysable measures.
 
     Every valid measure holding a note row counts; unless ``include_last``,
-    each recording's largest valid measure is left out. The largest measure
-    comes from a per-recording aggregate joined back on id, which adaptive
-    execution broadcasts while it is small and splits when one recording is
-    hot.
+    each recording's largest valid measure is left out.
     """
-    measures = measure_weights(notes)
+    return analysable_measures(measure_weights(notes), include_last)
+
+
+def analysable_measures(measures: DataFrame, include_last: bool = False) -> DataFrame:
+    """Drop each recording's largest measure unless ``include_last``.
+
+    The largest measure comes from a per-recording aggregate joined back on
+    id, which adaptive execution broadcasts while it is small and splits
+    when one recording is hot.
+    """
+    measures = measures.where(F.col("measure").isNotNull())
     if include_last:
         return measures
     last = measures.groupBy("id").agg(F.max("measure").alias("_last"))
@@ -95,8 +102,13 @@ def measures_to_score(notes: DataFrame, include_last: bool = False) -> DataFrame
 
 def detect_chords(notes: DataFrame, include_last: bool = False) -> DataFrame:
     """(id, measure, chord_value, score): one row per analysable measure."""
-    measures = measures_to_score(notes, include_last)
-    return with_best_chord(measures).select("id", "measure", "chord_value", "score")
+    return chords_from_measures(measure_weights(notes), include_last)
+
+
+def chords_from_measures(measures: DataFrame, include_last: bool = False) -> DataFrame:
+    """Chords from (id, measure, w0..w11) rows; null-measure rows are ignored."""
+    scored = with_best_chord(analysable_measures(measures, include_last))
+    return scored.select("id", "measure", "chord_value", "score")
 
 
 def score_chords(notes: DataFrame) -> DataFrame:

@@ -46,6 +46,21 @@ def measure_weights(notes: DataFrame) -> DataFrame:
             .groupBy("id", "measure").agg(*weight_sums()))
 
 
+def weights_by_measure(notes: DataFrame) -> DataFrame:
+    """(id, measure, w0..w11) including a null-measure group per recording.
+
+    Both the recording profiles (its roll-up) and the measure profiles (its
+    rows with a measure) come from this one aggregate, so a job needing keys
+    and chords reads and de-duplicates the notes once.
+    """
+    return notes.groupBy("id", "measure").agg(*weight_sums())
+
+
+def roll_up_weights(by_measure: DataFrame) -> DataFrame:
+    """(id, w0..w11) from ``weights_by_measure``: the recording profile."""
+    return by_measure.groupBy("id").agg(*[F.sum(c).alias(c) for c in WEIGHT_COLUMNS])
+
+
 def recording_profiles(notes: DataFrame) -> DataFrame:
     return recording_weights(notes).select("id", weights_array().alias("weights"))
 

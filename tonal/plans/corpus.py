@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
-from tonal.operators import serving
-from tonal.session import ship_library
+from tonal.operators import profiles, serving
+from tonal.session import checkpoint_root, ship_library
 from tonal.sources import catalog as catalog_source
 from tonal.sources import notes as note_source
 from tonal.sources import search_log
@@ -67,13 +67,29 @@ class Corpus:
         """Typed notes with only the fields the key and chord analyses read."""
         return note_source.read_note_files(self.note_rows, fields=note_source.ANALYSIS_FIELDS)
 
+    @cached_property
+    def weights_by_measure(self) -> DataFrame:
+        """Pitch weights per (recording, measure), with a null-measure group."""
+        return profiles.weights_by_measure(self.analysis_notes)
+
+    def materialize_weights(self) -> None:
+        """Checkpoint the measure weights, for jobs that derive several results.
+
+        Keys and chords then read the checkpointed aggregate instead of the
+        notes, which are read and de-duplicated once.
+        """
+        checkpoint_root(self.spark)
+        self.__dict__["weights_by_measure"] = self.weights_by_measure.checkpoint()
+        for name in ("keys", "chords", "keys_table", "chords_table"):
+            self.__dict__.pop(name, None)
+
     @cached_property
     def keys(self) -> DataFrame:
-        return key_ops.detect_keys(self.analysis_notes)
+        return key_ops.keys_from_weights(profiles.roll_up_weights(self.weights_by_measure))
 
     @cached_property
     def chords(self) -> DataFrame:
-        return chord_ops.detect_chords(self.analysis_notes)
+        return chord_ops.chords_from_measures(self.weights_by_measure)
 
     @cached_property
     def catalog(self) -> DataFrame:

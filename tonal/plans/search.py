@@ -113,6 +113,7 @@ def _serving_tables(corpus: Corpus) -> tuple[DataFrame, DataFrame, DataFrame]:
     kind), so they are checkpointed first, as stored tables would be.
     """
     checkpoint_root(corpus.spark)
+    corpus.materialize_weights()
     return (corpus.catalog.checkpoint(), corpus.keys_table.checkpoint(),
             corpus.chords_table.checkpoint())
 

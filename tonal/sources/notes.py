@@ -131,6 +131,19 @@ def read_note_csv(spark: SparkSession, path: str) -> DataFrame:
                       F.col("_metadata.file_modification_time").alias("file_time"))
 
 
+def filter_id_range(df: DataFrame, lo: int, hi: int, id_col: str = "id") -> DataFrame:
+    """Rows whose recording id lies in [lo, hi]; on a scan it prunes files by id."""
+    return df.where(F.col(id_col).between(lo, hi))
+
+
+def union_recordings(*frames: DataFrame) -> DataFrame:
+    """Concatenate note inputs by column name, keeping every row."""
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame, allowMissingColumns=True)
+    return result
+
+
 def note_file_inventory(note_rows: DataFrame) -> DataFrame:
     """One row per delivered file: parsed id, whether it is kept, row counts."""
     name = file_name(F.col("source_file"))
