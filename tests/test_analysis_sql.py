@@ -24,7 +24,7 @@ CASES = [
     ("count_notes", sql.COUNT_NOTES_SQL),
     ("recording_ordinal", sql.RECORDING_ORDINAL_SQL),
     ("detect_keys_leading_quarter", sql.DETECT_KEYS_LEADING_QUARTER_SQL),
-    ("chords_reference_trim", sql.CHORDS_REFERENCE_TRIM_SQL),
+    ("chords_without_last", sql.CHORDS_WITHOUT_LAST_SQL),
     ("corpus_subset_keys", sql.CORPUS_SUBSET_KEYS_SQL),
     ("notes_by_note_value", sql.NOTES_BY_NOTE_VALUE_SQL),
     ("chord_quality_summary", sql.CHORD_QUALITY_SUMMARY_SQL),

@@ -77,8 +77,8 @@ def instrument_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.instrument_usage(notes)
 
 
-def chords_reference_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chord rows as the original job wrote them: each recording's last one left out."""
+def chords_without_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chord rows with each recording's final chord row left out (the older serving layout)."""
     return chord_ops.drop_last_chord(Corpus(spark, tables_dir).chords)
 
 

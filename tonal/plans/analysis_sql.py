@@ -253,7 +253,7 @@ notes AS (
 SELECT id, song_key FROM keys
 """
 
-CHORDS_REFERENCE_TRIM_SQL = f"""
+CHORDS_WITHOUT_LAST_SQL = f"""
 WITH {TYPED_NOTES_CTE}, classes AS (SELECT range::INTEGER AS p FROM range(12)),
 {VOCABULARY_CTE}, {MEASURE_CTE}
 SELECT id, measure, chord_value, score FROM (
