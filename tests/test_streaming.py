@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
 from tonal.sources.notes import NOTE_TEXT_FIELDS, read_note_csv, typed_file_lines
-from tonal.streaming.notes_stream import analyze_incrementally
+from tonal.streaming.notes_stream import analyze_incrementally, live_keys
 from tonal.streaming.search_stream import streaming_search_counts, streaming_session_activity
 
 
@@ -39,8 +39,8 @@ def test_incremental_analysis_survives_restart(spark):
     batch = typed_file_lines(read_note_csv(spark, landing))
     expected = chord_ops.detect_chords(batch)
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
-    keys = key_ops.detect_keys(batch).collect()
-    assert len(keys) == 2
+    keys = live_keys(spark, warehouse)
+    assert sorted(map(tuple, keys.collect())) == sorted(map(tuple, key_ops.detect_keys(batch).collect()))
 
 
 LOG_SCHEMA = pa.schema([("request_id", pa.int64()), ("requested_at", pa.timestamp("us", tz="UTC")),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
+from tonal.session import checkpoint_root
 from tonal.sources.catalog import CATALOG_FIELDS
 from tonal.sources.notes import TYPED_NOTE_COLUMNS
 
@@ -123,6 +124,47 @@ class TableStore:
         kept = old.join(new_rows.select(*key_cols).distinct(), key_cols, "left_anti")
         return self.write_version(name, kept.unionByName(new_rows.select(*schema.fieldNames())))
 
+    # -- keyed tables partitioned by key bucket -----------------------------
+    def read_bucketed(self, name: str, schema: StructType) -> DataFrame:
+        path = self.table_dir(name)
+        if not self._fs().exists(self._path(path)):
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(StructType(schema.fields + [
+            StructField("_bucket", IntegerType(), True)])).parquet(path)
+        return stored.where(F.col(schema.fieldNames()[0]).isNotNull()).select(*schema.fieldNames())
+
+    def replace_in_buckets(self, name: str, new_rows: DataFrame, replaced_keys: DataFrame,
+                           key_col: str, schema: StructType, buckets: int = 64) -> None:
+        """Replace the rows of ``replaced_keys`` by ``new_rows``, rewriting only their buckets.
+
+        The table is partitioned by a hash bucket of ``key_col`` and written
+        with dynamic partition overwrite, so the cost of a write follows the
+        keys it touches, not the table size. The merged rows of the touched
+        buckets are checkpointed before the overwrite, so the write never
+        reads the files it replaces. Each touched bucket also gets one marker
+        row (null key, filtered out by readers) so that a bucket left empty is
+        still overwritten.
+        """
+        checkpoint_root(self.spark)
+        bucket = F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
+        touched = replaced_keys.select(bucket.alias("_bucket")).distinct()
+        path = self.table_dir(name)
+        fields = schema.fieldNames()
+        new = new_rows.select(*fields).withColumn("_bucket", bucket)
+        merged = new
+        if self._fs().exists(self._path(path)):
+            stored = self.spark.read.schema(StructType(schema.fields + [
+                StructField("_bucket", IntegerType(), True)])).parquet(path)
+            kept = (stored.join(touched, "_bucket", "left_semi")
+                    .where(F.col(key_col).isNotNull())
+                    .join(replaced_keys.select(key_col).distinct(), key_col, "left_anti"))
+            merged = kept.select(*fields, "_bucket").unionByName(new)
+        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                   for f in schema.fields], "_bucket")
+        rows = merged.unionByName(markers).checkpoint()
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(path))
+
     # -- notes, partitioned by source file ---------------------------------
     def load_notes(self, notes: DataFrame) -> None:
         """Replace the stored rows of every source file present in ``notes``."""
