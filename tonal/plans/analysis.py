@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
-from tonal.operators import networks
+from tonal.operators import neighbours, networks
 from tonal.operators import profiles
 from tonal.operators import sequences
 from tonal.plans.corpus import Corpus
@@ -142,3 +142,9 @@ def profile_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFr
     """Recordings grouped into k clusters of similar pitch-class distribution."""
     weights = profiles.recording_weights(Corpus(spark, tables_dir).analysis_notes)
     return networks.profile_clusters(weights, k)
+
+
+def similar_recordings(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For each recording, the k recordings with the most similar pitch-class profile."""
+    weights = profiles.recording_weights(Corpus(spark, tables_dir).analysis_notes)
+    return neighbours.similar_recordings(weights, k)
