@@ -31,6 +31,7 @@ CASES = [
     ("chord_transitions", sql.CHORD_TRANSITIONS_SQL),
     ("top_progressions", sql.TOP_PROGRESSIONS_SQL),
     ("instrument_usage", sql.INSTRUMENT_USAGE_SQL),
+    ("note_file_inventory", sql.NOTE_FILE_INVENTORY_SQL),
 ]
 
 
@@ -39,3 +40,10 @@ CASES = [
 def test_matches_reference_sql(spark, scale, name, reference):
     folder = tables(scale)
     assert_matches_sql(getattr(analysis, name)(spark, folder), folder, reference)
+
+
+def test_quarantine_matches_reference_sql(spark, tmp_path):
+    from tonal.plans import jobs
+    folder = tables("odd")
+    quarantined = jobs.quarantine_bad_notes(spark, folder, str(tmp_path / "warehouse"))
+    assert_matches_sql(quarantined, folder, sql.QUARANTINE_BAD_NOTES_SQL)

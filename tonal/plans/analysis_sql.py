@@ -319,3 +319,41 @@ CORPUS_SUBSET_KEYS_SQL = f"""
 WITH RECURSIVE {TYPED_NOTES_CTE}, {PROFILE_CTE}, {KEY_CTE}
 SELECT id, song_key FROM keys
 """
+
+NOTE_FILE_INVENTORY_SQL = r"""
+WITH files AS (
+  SELECT source_file, regexp_extract(source_file, '[^/]*$') AS file_name,
+         count(*) AS n_rows, count(DISTINCT line_no) AS n_lines, min(file_time) AS file_time
+  FROM note_rows GROUP BY source_file
+),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(file_name, '[0-9]+[.]csv')
+                 THEN TRY_CAST(regexp_extract(file_name, '^[0-9]+') AS BIGINT) END AS id
+  FROM files
+)
+SELECT source_file, file_name, id,
+       CASE WHEN id IS NULL THEN 'bad_name' WHEN id > 72677 THEN 'out_of_range' ELSE 'kept' END AS status,
+       n_rows, n_lines, file_time
+FROM parsed
+"""
+
+QUARANTINE_BAD_NOTES_SQL = f"""
+WITH {TYPED_NOTES_CTE},
+raw_lines AS (
+  SELECT id, source_file, line_no, note_id, measure, start_time, end_time,
+         regexp_full_match(COALESCE(trim(start_time, ' '), ''), '[+-]?[0-9]+') AS start_ok,
+         regexp_full_match(COALESCE(trim(end_time, ' '), ''), '[+-]?[0-9]+') AS end_ok
+  FROM lines
+),
+reasons AS (
+  SELECT *, 'bad_pitch' AS reason FROM raw_lines WHERE NOT regexp_full_match(COALESCE(note_id, ''), '[0-9]+')
+  UNION ALL
+  SELECT *, 'bad_measure' FROM raw_lines WHERE NOT regexp_full_match(COALESCE(measure, ''), '[0-9]+')
+  UNION ALL
+  SELECT *, 'bad_time' FROM raw_lines WHERE NOT (start_ok AND end_ok)
+  UNION ALL
+  SELECT *, 'negative_duration' FROM raw_lines
+  WHERE start_ok AND end_ok AND TRY_CAST(trim(end_time, ' ') AS BIGINT) < TRY_CAST(trim(start_time, ' ') AS BIGINT)
+)
+SELECT id, source_file, line_no, reason, note_id, measure, start_time, end_time FROM reasons
+"""
