@@ -1,0 +1 @@
+"""Analyses as functions from DataFrames to DataFrames."""

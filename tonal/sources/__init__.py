@@ -1,0 +1 @@
+"""Readers that turn delivered files and tables into typed DataFrames."""
