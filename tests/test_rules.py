@@ -194,3 +194,21 @@ def test_vocabulary_frames(spark):
     chords = chord_vocabulary_frame(spark).orderBy("ord").collect()
     assert len(chords) == 115 and chords[36]["chord_value"] == "C+"
     assert chords[36]["quality"] == "Augmented"
+
+
+def test_section_keys_follow_a_modulation(spark):
+    from tonal.operators.profiles import weights_by_measure
+
+    # Made-up recording: C major weights in measures 0-15, A minor weights in 16-31.
+    c_major = {"C": 400, "G": 350, "E": 300, "D": 100, "F": 100, "A": 100, "B": 100}
+    a_minor = {"A": 400, "E": 350, "C": 300, "D": 100, "F": 100, "G": 100, "B": 100}
+    rows, line = [], 2
+    for m in range(32):
+        names = c_major if m < 16 else a_minor
+        for name, w in names.items():
+            rows.append(("landing/b0/7.csv", line, "0", str(w), str(60 + PITCH_NAMES.index(name)), str(m)))
+            line += 1
+    notes = read_note_files(note_rows(spark, rows))
+    got = {r["section"]: (r["first_measure"], r["last_measure"], r["song_key"])
+           for r in key_ops.section_keys(weights_by_measure(notes)).collect()}
+    assert got == {0: (0, 15, "C Major"), 1: (16, 31, "A Minor")}

@@ -94,3 +94,21 @@ def rank_pitch_classes(notes: DataFrame) -> DataFrame:
                          F.col("col.pitch_class").alias("pitch_class"),
                          pitch_name(F.col("col.pitch_class")).alias("pitch_name"),
                          F.col("col.weight").alias("weight"))
+
+
+def section_keys(by_measure: DataFrame, section_length: int = 16) -> DataFrame:
+    """Key of each run of ``section_length`` measures of every recording.
+
+    Sections are measures ``[s * L, (s + 1) * L)``; each gets the key rule
+    over the summed weights of its measures. Notes without a valid measure
+    belong to no section. Reads the (id, measure, w0..w11) aggregate, so it
+    costs one more small aggregation.
+    """
+    sections = (by_measure.where(F.col("measure").isNotNull())
+                .withColumn("section", F.floor(F.col("measure") / section_length).cast("int"))
+                .groupBy("id", "section").agg(
+                    F.min("measure").alias("first_measure"), F.max("measure").alias("last_measure"),
+                    *[F.sum(c).alias(c) for c in WEIGHT_COLUMNS]))
+    return with_tonic(sections).select(
+        "id", "section", "first_measure", "last_measure",
+        key_label(F.col("tonic_class")).alias("song_key"))

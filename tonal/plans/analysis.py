@@ -148,3 +148,8 @@ def similar_recordings(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
     """For each recording, the k recordings with the most similar pitch-class profile."""
     weights = profiles.recording_weights(Corpus(spark, tables_dir).analysis_notes)
     return neighbours.similar_recordings(weights, k)
+
+
+def section_keys(spark: SparkSession, tables_dir: str, section_length: int = 16) -> DataFrame:
+    """Key of every 16-measure section of each recording, to show modulations."""
+    return key_ops.section_keys(Corpus(spark, tables_dir).weights_by_measure, section_length)
