@@ -134,10 +134,12 @@ class TableStore:
         return stored.where(F.col(schema.fieldNames()[0]).isNotNull()).select(*schema.fieldNames())
 
     def replace_in_buckets(self, name: str, new_rows: DataFrame, replaced_keys: DataFrame,
-                           key_col: str, schema: StructType, buckets: int = 64) -> None:
+                           key_col: str | list[str], schema: StructType,
+                           buckets: int = 64) -> None:
         """Replace the rows of ``replaced_keys`` by ``new_rows``, rewriting only their buckets.
 
-        The table is partitioned by a hash bucket of ``key_col`` and written
+        ``key_col`` is one key column or several; the bucket hashes the first.
+        The table is partitioned by a hash bucket of the key and written
         with dynamic partition overwrite, so the cost of a write follows the
         keys it touches, not the table size. The merged rows of the touched
         buckets are checkpointed before the overwrite, so the write never
@@ -146,7 +148,8 @@ class TableStore:
         still overwritten.
         """
         checkpoint_root(self.spark)
-        bucket = F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
+        keys = [key_col] if isinstance(key_col, str) else list(key_col)
+        bucket = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(buckets)).cast("int")
         touched = replaced_keys.select(bucket.alias("_bucket")).distinct()
         path = self.table_dir(name)
         fields = schema.fieldNames()
@@ -156,8 +159,8 @@ class TableStore:
             stored = self.spark.read.schema(StructType(schema.fields + [
                 StructField("_bucket", IntegerType(), True)])).parquet(path)
             kept = (stored.join(touched, "_bucket", "left_semi")
-                    .where(F.col(key_col).isNotNull())
-                    .join(replaced_keys.select(key_col).distinct(), key_col, "left_anti"))
+                    .where(F.col(keys[0]).isNotNull())
+                    .join(replaced_keys.select(*keys).distinct(), keys, "left_anti"))
             merged = kept.select(*fields, "_bucket").unionByName(new)
         markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                    for f in schema.fields], "_bucket")
