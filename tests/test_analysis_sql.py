@@ -47,3 +47,14 @@ def test_quarantine_matches_reference_sql(spark, tmp_path):
     folder = tables("odd")
     quarantined = jobs.quarantine_bad_notes(spark, folder, str(tmp_path / "warehouse"))
     assert_matches_sql(quarantined, folder, sql.QUARANTINE_BAD_NOTES_SQL)
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 3, 7])
+def test_corpus_subset_blocks(spark, blocks):
+    folder = tables("sf0.001")
+    limit = "" if blocks not in (1, 2, 3) else (
+        f"WHERE id IN (SELECT id FROM (SELECT id, row_number() OVER (ORDER BY id) - 1 AS o, "
+        f"count(*) OVER () AS n FROM (SELECT DISTINCT id FROM notes)) WHERE o < ({blocks} * n) // 4)")
+    reference = sql.CORPUS_SUBSET_KEYS_SQL.replace("SELECT id, song_key FROM keys",
+                                                   f"SELECT id, song_key FROM keys {limit}")
+    assert_matches_sql(analysis.corpus_subset_keys(spark, folder, blocks), folder, reference)

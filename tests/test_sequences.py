@@ -38,3 +38,21 @@ def test_dense_ordinal(spark):
     ids = spark.createDataFrame([(i,) for i in [50, 3, 3, 7, 1000, 8]], "id bigint")
     got = sorted(tuple(r) for r in sequences.dense_ordinal(ids).collect())
     assert got == [(3, 0), (7, 1), (8, 2), (50, 3), (1000, 4)]
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from tonal.operators.ranking import top_k_per_group
+
+    # Made-up counts: group "hot" holds most rows, with ties on n.
+    rows = [("hot", f"t{i:04d}", i % 37) for i in range(3000)] + [("cold", "a", 1), ("cold", "b", 2)]
+    df = spark.createDataFrame(rows, "g string, text string, n bigint")
+    got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("text").asc()], 10,
+                          salt_by=["text"]).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r["g"], []).append((r["rank"], r["text"]))
+    expected_hot = sorted(((-n, t) for g, t, n in rows if g == "hot"))[:10]
+    assert sorted(by_group["hot"]) == [(i + 1, t) for i, (_, t) in enumerate(expected_hot)]
+    assert sorted(by_group["cold"]) == [(1, "b"), (2, "a")]
