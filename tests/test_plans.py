@@ -25,3 +25,8 @@ def test_note_scan_reads_only_needed_columns(spark):
 def test_key_search_filter_is_pushed_into_saved_keys_scan(spark):
     text = plan_text(search.search_by_key(spark, tables("sf0.001"), "C Major"))
     assert "PushedFilters: [IsNotNull(song_key), EqualTo(song_key,C Major)]" in text
+
+
+def test_chord_search_filter_is_pushed_into_saved_chords_scan(spark):
+    text = plan_text(search.search_by_chord(spark, tables("sf0.001"), "C*"))
+    assert "EqualTo(chord_value,C*)" in text
