@@ -57,23 +57,26 @@ def _score(f: Column, chord: Column) -> Column:
 
 
 def with_best_chord(measures: DataFrame) -> DataFrame:
-    """Add chord_value and score, the arg-max over the 115 chords.
+    """(id, measure, chord_value, score): the arg-max over the 115 chords.
 
     One higher-order ``transform`` over the vocabulary per measure packs
-    ``score * 128 + (127 - ord)``, so a single ``array_max`` picks the best
-    score and, among equal scores, the earliest chord.
+    ``score * 128 + (127 - ord)``, so one maximum picks the best score and,
+    among equal scores, the earliest chord. The maximum is taken as an
+    aggregate over (id, measure), which the rows are already clustered by,
+    so it adds no shuffle; it also keeps later filters on the chord from
+    being pushed down as copies of the whole scoring expression.
     """
     packed = F.array_max(F.transform(
         vocabulary(), lambda c: _score(F.col("_f"), c) * _PACK + (_PACK - 1 - c["ord"])))
     names = F.array(*[F.lit(c.name) for c in CHORDS])
+    best = (measures.withColumn("_f", floored_weights())
+            .groupBy("id", "measure").agg(F.max(packed).alias("_packed")))
     best_ord = (_PACK - 1) - F.pmod(F.col("_packed"), F.lit(_PACK))
     score = F.shiftright(F.col("_packed"), 7)
-    return (measures.withColumn("_f", floored_weights())
-            .withColumn("_packed", packed).drop("_f")
-            .withColumn("score", score)
-            .withColumn("chord_value",
-                        F.when(score < 0, F.lit("")).otherwise(names[best_ord]))
-            .drop("_packed"))
+    return best.select(
+        "id", "measure",
+        F.when(score < 0, F.lit("")).otherwise(names[best_ord]).alias("chord_value"),
+        score.alias("score"))
 
 
 def measures_to_score(notes: DataFrame, include_last: bool = False) -> DataFrame:
