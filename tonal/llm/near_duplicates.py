@@ -1,12 +1,13 @@
 """Groups of near-duplicate documents, found with bottom-k sketches.
 
-One hash function is applied to the word shingles of each text; the ``k``
-smallest hashes are its sketch. Of the k smallest hashes of two texts
-together, a share equal to their Jaccard similarity lies in both sketches.
-So two similar texts agree in many retained values. At a similarity of 0.8,
-all but one pair in a million have ``MIN_SHARED`` or more in common, and then
-they share one of their ``k - MIN_SHARED + 1`` rarest values. Only those go
-into inverted lists, so a passage found in many documents makes no long ones.
+One hash function is applied to the word shingles of each text; the
+``SKETCH_SIZE`` smallest hashes are its sketch. Of the smallest hashes of two
+texts together, a share equal to their Jaccard similarity lies in both
+sketches. So similar texts share many retained values, and all but one pair
+in a million share at least ``least_shared`` of them. Such a pair also shares
+one of the rarest values of each text, when all but that many are looked at.
+Only those go into inverted lists, so a passage found in many documents makes
+no long ones.
 
 1. Documents with equal shingle sets are represented by the smallest id.
 2. Documents that meet in an inverted list, directly or through others, form
@@ -20,6 +21,7 @@ into inverted lists, so a passage found in many documents makes no long ones.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +34,22 @@ from tonal.llm.frames import saved, texts
 from tonal.llm.words import shingle_set, text_rows
 from tonal.sources.tables import read_table
 
-SKETCH_SIZE = 24
-MIN_SHARED = 9
+SKETCH_SIZE = 32
 #: Weight of a block: its shingles and DOCUMENT_WEIGHT for each document, which bounds its memory.
-BLOCK_WEIGHT = 400_000
+BLOCK_WEIGHT = 1_200_000
 DOCUMENT_WEIGHT = 1_000
 
 
+def least_shared(percent: int) -> int:
+    """The number of retained values that two sets of at least this similarity share, but for one pair in a million."""
+    p, below = percent / 100, 0.0
+    for k in range(SKETCH_SIZE + 1):
+        below += math.comb(SKETCH_SIZE, k) * p**k * (1 - p) ** (SKETCH_SIZE - k)
+        if below > 1e-6:
+            return max(k, 1)
+    return SKETCH_SIZE
+
+
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, sketch) of every document."""
 
@@ -57,14 +68,14 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return texts(docs).mapInArrow(rows, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
+def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(doc_id, group): documents that share rare sketch values, directly or through others."""
     values = sets.select("doc_id", F.size("sketch").alias("n"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("df"), F.min("doc_id").alias("first")).where("df > 1")
     own = Window.partitionBy("doc_id")
     # The values that no other document has are the rarest ones.
     rank = F.row_number().over(own.orderBy("df", "value")) + F.col("n") - F.count("*").over(own)
-    least = F.ceil(F.col("n") * MIN_SHARED / SKETCH_SIZE)
+    least = F.ceil(F.col("n") * least_shared(percent) / SKETCH_SIZE)
     listed = (values.join(shared, "value").withColumn("rank", rank)
               .where(F.col("rank") <= F.col("n") - least + 1).select("doc_id", "value"))
     listed = saved(listed)
@@ -74,7 +85,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return found.union(found.select("group", "group").distinct())
 
 
-def _shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+def _shared_counts(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
     """How many values each pair of sorted distinct sets has in common."""
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     value = np.concatenate(sets)
@@ -101,7 +112,7 @@ def linked_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """
     first = np.arange(len(sets))
     sketch = [x[:SKETCH_SIZE] for x in sets]
-    least = np.array([-(-len(x) * MIN_SHARED // SKETCH_SIZE) for x in sketch])
+    least = np.array([-(-len(x) * least_shared(percent) // SKETCH_SIZE) for x in sketch])
     likely = _shared_counts(sketch) >= np.minimum(least[:, None], least)
     np.fill_diagonal(likely, False)
     some = np.flatnonzero(likely.any(axis=1))
@@ -163,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = found.where("n_shingles > 0")
     first = sets.groupBy("set_id").agg(F.min("doc_id").alias("same"))
     single = saved(sets.join(first, F.col("doc_id") == F.col("same")).select("doc_id", "n_shingles", "sketch"))
-    groups = candidate_groups(single)
+    groups = candidate_groups(single, percent)
     edges = similar_edges(docs, groups, single.select("doc_id", "n_shingles"), shingle_words, percent)
     linked = connected_components(edges).toDF("same", "component")
     classes = first.join(linked, "same", "left").select(
