@@ -26,3 +26,13 @@ def test_catalog_csv_latest_delivery_wins_and_bad_ids_are_rejected(spark):
     assert set(current) == {1727}
     assert current[1727]["composition"] == "Sonata, revised"
     assert current[1727]["seconds"] == 310
+
+
+def test_catalog_csv_keeps_quotes_and_the_last_line_of_an_id_wins(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="catalog-"), "export.csv")
+    with open(path, "w") as out:
+        out.write("ID,composer,composition,movement,ensemble,source,transcriber,catalog_name,seconds\n"
+                  '1728,Zoe,"Sonata ""Sun"" x, y",1,Solo,A,T,Op. 1,300\n'
+                  '1728,Anna,"Sonata ""Moon"" x, y",1,Solo,A,T,Op. 1,310\n')
+    row = current_catalog(read_catalog_csv(spark, path)).first()
+    assert (row["composer"], row["composition"], row["seconds"]) == ("Anna", 'Sonata "Moon" x, y', 310)

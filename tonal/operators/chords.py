@@ -91,15 +91,15 @@ def measures_to_score(notes: DataFrame, include_last: bool = False) -> DataFrame
 def analysable_measures(measures: DataFrame, include_last: bool = False) -> DataFrame:
     """Drop each recording's largest measure unless ``include_last``.
 
-    The largest measure comes from a per-recording aggregate joined back on
-    id, which adaptive execution broadcasts while it is small and splits
-    when one recording is hot.
+    The largest measure comes from a per-recording aggregate that is sent to
+    all tasks: recording ids are bounded, so it stays small, and the measures
+    of a very long recording stay where they are.
     """
     measures = measures.where(F.col("measure").isNotNull())
     if include_last:
         return measures
     last = measures.groupBy("id").agg(F.max("measure").alias("_last"))
-    return (measures.join(last, "id")
+    return (measures.join(F.broadcast(last), "id")
             .where(F.col("measure") < F.col("_last")).drop("_last"))
 
 
@@ -126,7 +126,7 @@ def score_chords(notes: DataFrame) -> DataFrame:
 def drop_last_chord(chords: DataFrame) -> DataFrame:
     """Leave out each recording's chord row with the largest measure."""
     last = chords.groupBy("id").agg(F.max("measure").alias("_last"))
-    return chords.join(last, "id").where(F.col("measure") < F.col("_last")).drop("_last")
+    return chords.join(F.broadcast(last), "id").where(F.col("measure") < F.col("_last")).drop("_last")
 
 
 def chord_quality_summary(chords: DataFrame) -> DataFrame:

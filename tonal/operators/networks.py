@@ -68,7 +68,7 @@ def _assign(points: DataFrame, centroids: list[list[float]]) -> DataFrame:
     return points.withColumn("cluster", nearest["i"]).withColumn("_d", nearest["d"])
 
 
-def profile_clusters(weights: DataFrame, k: int = 8, max_rounds: int = 500) -> DataFrame:
+def profile_clusters(weights: DataFrame, k: int = 8) -> DataFrame:
     """(id, cluster): k-means (Lloyd) over normalised pitch-class profiles.
 
     Points are checkpointed once; every round assigns each point to its
@@ -93,7 +93,7 @@ def profile_clusters(weights: DataFrame, k: int = 8, max_rounds: int = 500) -> D
         centroids.append(list(far["point"]))
 
     dims = len(WEIGHT_COLUMNS)
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(points, centroids)
         means = assigned.groupBy("cluster").agg(
             *[F.avg(F.col("point")[j]).alias(f"m{j}") for j in range(dims)]).collect()

@@ -119,12 +119,16 @@ def top_progressions(spark: SparkSession, tables_dir: str, k: int = 4,
 
 
 def detect_keys_leading_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys from the first quarter of each recording's notes in file order."""
+    """Keys from the first quarter of each recording's notes in file order.
+
+    A recording of under four notes keeps none, and gets the key of silence.
+    """
     corpus = Corpus(spark, tables_dir)
     notes = note_source.read_note_files(corpus.note_rows, extra=["file_time"],
                                         fields=note_source.ANALYSIS_FIELDS)
-    return key_ops.detect_keys(sequences.leading_share(
-        notes, "id", ["file_time", "source_file", "line_no"], divisor=4))
+    leading = sequences.leading_share(notes, "id", ["file_time", "source_file", "line_no"], divisor=4)
+    weights = notes.select("id").distinct().join(profiles.recording_weights(leading), "id", "left")
+    return key_ops.keys_from_weights(weights.fillna(0, profiles.WEIGHT_COLUMNS))
 
 
 def corpus_subset_keys(spark: SparkSession, tables_dir: str, blocks: int = 4) -> DataFrame:

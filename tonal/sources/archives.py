@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,8 +46,11 @@ def _archive_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for info in archive.infolist():
                     name = info.filename
                     member = name[:-4] if name.endswith(".npy") else name
-                    with archive.open(info) as stream:
-                        payload = stream.read()
+                    try:
+                        with archive.open(info) as stream:
+                            payload = stream.read()
+                    except (zipfile.BadZipFile, zlib.error, EOFError):
+                        payload = b""  # decoding reports it as unreadable
                     yield pd.DataFrame({"archive": [path], "member": [member],
                                         "payload": [payload]})
 

@@ -34,15 +34,18 @@ METADATA_COLUMNS = ["id"] + CATALOG_FIELDS
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read metadata delivery CSVs as catalog rows (delivery, line_no unknown).
+    """Read metadata delivery CSVs as catalog rows; ``line_no`` ascends within a file.
+
+    Quoted text may hold commas, doubled quotes and line breaks, so each file
+    is read in one piece.
 
     The schema is declared; a malformed id reads as null and is rejected by
     ``current_catalog``.
     """
     raw = (spark.read.schema(CATALOG_CSV_SCHEMA).option("header", True)
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE").option("escape", '"').option("multiLine", True).csv(path))
     return raw.select(F.col("_metadata.file_path").alias("delivery"),
-                      F.lit(None).cast("int").alias("line_no"),
+                      F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("line_no"),
                       F.col("_metadata.file_modification_time").alias("delivered_at"),
                       F.col("ID").alias("id"), *CATALOG_FIELDS)
 
