@@ -42,7 +42,7 @@ def line_fails(line: Column) -> Column:
       angle brackets.
     * Boilerplate: a line of up to 30 words with a phrase of BOILERPLATE.
     """
-    words = F.size(F.split(line, WORDS))
+    words = F.size(F.split(line, " "))
     noisy = F.regexp_count(line, F.lit(r"[#*$%&!?=~^+<>{}\[\]\\]{2,}"))
     bars = F.regexp_count(line, F.lit(r" [|>»•·] "))
     return ((noisy * 3 > words) | ((bars >= 2) & (bars * 6 > words))
@@ -69,10 +69,16 @@ def repeated_window_words(words: Column) -> Column:
         return F.aggregate(found, start, lambda done, i: F.struct(
             (done["n"] + i + WINDOW_WORDS - F.greatest(done["end"], i)).alias("n"), (i + WINDOW_WORDS).alias("end")))["n"]
 
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    ranked = let(hashes, lambda h: F.sort_array(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
-        F.xxhash64(*(h[i + k] for k in range(WINDOW_WORDS))).alias("h"), i.alias("i")))))
-    return F.when(n < 2, 0).otherwise(let(ranked, lambda r: covered(starts(r))))
+    windows = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
+        F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(*(h[i + k] for k in range(WINDOW_WORDS)))))
+
+    def counted(found: Column) -> Column:
+        ranked = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        # Most texts repeat nothing, and need no sorting.
+        return (F.when(F.size(F.array_distinct(found)) == F.size(found), 0)
+                .otherwise(let(ranked, lambda r: covered(starts(r)))))
+
+    return F.when(n < 2, 0).otherwise(let(windows, counted))
 
 
 def line_cleaned(docs: DataFrame) -> DataFrame:
@@ -106,13 +112,12 @@ def judged_documents(docs: DataFrame) -> DataFrame:
     counted = line_cleaned(docs.select("doc_id", text.alias("text"))).select(
         "doc_id", "lost",
         let(words, lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"),
+            F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_window_words(w).cast("long").alias("n_repeat_words"))).alias("w"),
-        F.length(F.regexp_replace("text", WORDS, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
     failed = (F.col("w.n_words") < 10) | (100 * F.col("w.n_repeat_words") > 20 * F.col("w.n_words"))
-    return counted.select("doc_id", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
+    return counted.select("doc_id", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
                           failed.alias("base_failed"), (~failed & (F.col("lost") <= MOST_LOST)).alias("kept"),
                           "lost")
 
