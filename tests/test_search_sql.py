@@ -51,6 +51,20 @@ def test_composer_and_title_searches_find_rows(spark):
     assert search.search_by_composer(spark, folder, "*").count() >= hits.count() > 0
 
 
+def test_title_searches_find_rows(spark):
+    folder = tables("sf0.01")
+    row = search.search_by_title(spark, folder, "*").dropna(subset=["composition", "movement", "composer"]).first()
+    title = "c.composition || ' ' || c.movement", f"{row['composition']} {row['movement']}"
+    for name, (column, text) in [("search_by_title", title), ("recording_details", title),
+                                 ("composer_titles", ("composer", row["composer"]))]:
+        reference = getattr(search_sql, name.upper() + "_SQL")
+        assert f"{column} = ''" in reference
+        hits = getattr(search, name)(spark, folder, text)
+        quoted = text.replace("'", "''")
+        assert_matches_sql(hits, folder, reference.replace(f"{column} = ''", f"{column} = '{quoted}'"))
+        assert hits.count() > 0
+
+
 @pytest.mark.parametrize("text", ["C G", "Am", "C  G C", "C*7 C*7"])
 def test_progression_texts(spark, text):
     folder = tables("sf0.01")

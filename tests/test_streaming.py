@@ -12,7 +12,9 @@ from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
 from tonal.sources.notes import NOTE_TEXT_FIELDS, read_note_csv, typed_file_lines
 from tonal.streaming.notes_stream import analyze_incrementally, live_keys
-from tonal.streaming.search_stream import streaming_search_counts, streaming_session_activity
+from tonal.plans.tables import TableStore
+from tonal.streaming.search_stream import (SEARCH_LOG_SCHEMA, VISITS_SCHEMA, VISITS_TABLE, apply_search_batch,
+                                           streaming_search_counts, streaming_session_activity)
 
 
 def write_notes(path, rows, mtime):
@@ -91,3 +93,19 @@ def test_session_visits_and_counts(spark):
         (start + dt.timedelta(minutes=60), "key", 1),
         (start + dt.timedelta(minutes=200), "composer", 1),
     ]
+
+
+def test_a_batch_applied_twice_changes_no_visit(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="visits-"))
+    batches = [[log_line(1, 0, "s1"), log_line(2, 300, "s2")], [log_line(3, 320, "s2"), log_line(4, 310, "s1")], []]
+    for step, lines in enumerate(batches):
+        batch = spark.createDataFrame(lines, SEARCH_LOG_SCHEMA)
+        seen = []
+        for _ in range(2):
+            apply_search_batch(store, batch, step)
+            seen.append(sorted((r["session"], r["visit_start"], r["n_requests"])
+                               for r in store.read_steps(VISITS_TABLE, VISITS_SCHEMA).collect()))
+        assert seen[0] == seen[1]
+    assert [(s, n) for s, _, n in seen[0]] == [("s1", 1), ("s1", 1), ("s2", 2)]
+    # The first visit closed with the first batch, so no later step carries it.
+    assert {r["session"] for r in store.open_rows(VISITS_TABLE, VISITS_SCHEMA, 1).collect()} == {"s2"}

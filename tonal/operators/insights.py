@@ -100,11 +100,15 @@ def search_volume_by_hour(search_log: DataFrame) -> DataFrame:
 
 
 def popular_searches(search_log: DataFrame, top: int = 10) -> DataFrame:
-    """Top texts per search kind; texts are NFC with outer spaces removed."""
-    texts = (search_log.withColumn("query_text", search_text(F.col("query_text")))
+    """Top texts per search kind; texts are NFC with outer spaces removed.
+
+    ``search_log`` holds one row per request. Requests are counted by their
+    text as typed, so that only distinct texts are normalised.
+    """
+    typed = search_log.groupBy("search_kind", "query_text").agg(F.count("request_id").alias("n"))
+    texts = (typed.withColumn("query_text", search_text(F.col("query_text")))
              .where(F.col("query_text").isNotNull() & (F.col("query_text") != "")))
-    counts = texts.groupBy("search_kind", "query_text").agg(
-        F.count_distinct("request_id").alias("n_requests"))
+    counts = texts.groupBy("search_kind", "query_text").agg(F.sum("n").alias("n_requests"))
     ranked = top_k_per_group(counts, ["search_kind"],
                              [F.col("n_requests").desc(), F.col("query_text").asc()], top,
                              salt_by=["query_text"])

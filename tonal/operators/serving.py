@@ -39,9 +39,8 @@ def chord_rows_with_ids(chords: DataFrame, note_ids: DataFrame) -> DataFrame:
     return rows.select("id", "measure", "chord_value", "chord_id")
 
 
-def replace_chords(fresh_ids: DataFrame, fresh_chords: DataFrame,
-                   saved_chords: DataFrame) -> DataFrame:
-    """Fresh recordings replace all their saved rows; chord ids are renumbered.
+def merge_chords(fresh_ids: DataFrame, fresh_chords: DataFrame, saved_chords: DataFrame) -> DataFrame:
+    """(id, measure, chord_value, origin): fresh recordings replace all their saved rows.
 
     Saved rows of other recordings stay when their id is present and their
     measure is digits.
@@ -52,7 +51,11 @@ def replace_chords(fresh_ids: DataFrame, fresh_chords: DataFrame,
              .where(F.col("measure").isNotNull())
              .join(fresh_ids.select("id"), "id", "left_anti")
              .withColumn("origin", F.lit("saved")))
-    merged = fresh.unionByName(saved)
+    return fresh.unionByName(saved)
+
+
+def replace_chords(merged: DataFrame) -> DataFrame:
+    """Number the merged chord rows anew."""
     rows = with_chord_ids(merged, dense_ordinal(merged.select("id"), "id"))
     return rows.select("id", "measure", "chord_value", "chord_id", "origin")
 

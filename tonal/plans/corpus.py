@@ -80,7 +80,7 @@ class Corpus:
         """
         checkpoint_root(self.spark)
         self.__dict__["weights_by_measure"] = self.weights_by_measure.checkpoint()
-        for name in ("keys", "chords", "keys_table", "chords_table"):
+        for name in ("keys", "chords", "keys_table", "chord_rows", "chords_table"):
             self.__dict__.pop(name, None)
 
     @cached_property
@@ -105,7 +105,12 @@ class Corpus:
         """The keys table the searches read: fresh keys over saved ones."""
         return serving.upsert_keys(self.keys, self.saved_keys)
 
+    @cached_property
+    def chord_rows(self) -> DataFrame:
+        """The chords the searches read: fresh recordings replace saved ones."""
+        return serving.merge_chords(self.keys.select("id"), self.chords, self.saved_chords)
+
     @cached_property
     def chords_table(self) -> DataFrame:
-        """The chords table the searches read: fresh recordings replace saved ones."""
-        return serving.replace_chords(self.keys.select("id"), self.chords, self.saved_chords)
+        """The same chords with their ids, as the chords table stores them."""
+        return serving.replace_chords(self.chord_rows)

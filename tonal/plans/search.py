@@ -2,7 +2,8 @@
 
 The searches read the keys table (fresh keys over the saved snapshot), the
 chords table (fresh recordings replacing saved ones) and the current
-catalog, all derived here from the delivered tables.
+catalog. They take them from the ``warehouse`` that a corpus analysis wrote,
+or without one derive them from the delivered tables.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tonal.functions.timeutil import utc_date
 from tonal.operators import search, serving
 from tonal.plans.corpus import Corpus
+from tonal.plans.tables import StoredTables
 from tonal.session import checkpoint_root
 
 
@@ -38,47 +40,61 @@ def chord_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.chord_id_collisions(chord_rows_with_ids(spark, tables_dir))
 
 
-def search_by_key(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    return search.search_by_key(Corpus(spark, tables_dir).keys_table, text)
+def _tables(spark: SparkSession, tables_dir: str, warehouse: str | None) -> Corpus | StoredTables:
+    """The tables stored in ``warehouse``; without one they are derived from the delivered tables."""
+    return StoredTables(spark, warehouse) if warehouse else Corpus(spark, tables_dir)
 
 
-def search_by_chord(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    return search.search_by_chord(Corpus(spark, tables_dir).chords_table, text)
+def search_by_key(spark: SparkSession, tables_dir: str, text: str = "",
+                  warehouse: str | None = None) -> DataFrame:
+    return search.search_by_key(_tables(spark, tables_dir, warehouse).keys_table, text)
 
 
-def search_by_composer(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    corpus = Corpus(spark, tables_dir)
+def search_by_chord(spark: SparkSession, tables_dir: str, text: str = "",
+                    warehouse: str | None = None) -> DataFrame:
+    return search.search_by_chord(_tables(spark, tables_dir, warehouse).chord_rows, text)
+
+
+def search_by_composer(spark: SparkSession, tables_dir: str, text: str = "",
+                       warehouse: str | None = None) -> DataFrame:
+    corpus = _tables(spark, tables_dir, warehouse)
     return search.search_by_composer(corpus.catalog, corpus.keys_table, text)
 
 
-def search_by_title(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    corpus = Corpus(spark, tables_dir)
+def search_by_title(spark: SparkSession, tables_dir: str, text: str = "",
+                    warehouse: str | None = None) -> DataFrame:
+    corpus = _tables(spark, tables_dir, warehouse)
     return search.search_by_title(corpus.catalog, corpus.keys_table, text)
 
 
-def search_by_progression(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    return search.search_by_progression(Corpus(spark, tables_dir).chords_table, text)
+def search_by_progression(spark: SparkSession, tables_dir: str, text: str = "",
+                          warehouse: str | None = None) -> DataFrame:
+    return search.search_by_progression(_tables(spark, tables_dir, warehouse).chord_rows, text)
 
 
-def recording_details(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    corpus = Corpus(spark, tables_dir)
-    return search.recording_details(corpus.catalog, corpus.keys_table, corpus.chords_table, text)
+def recording_details(spark: SparkSession, tables_dir: str, text: str = "",
+                      warehouse: str | None = None) -> DataFrame:
+    corpus = _tables(spark, tables_dir, warehouse)
+    return search.recording_details(corpus.catalog, corpus.keys_table, corpus.chord_rows, text)
 
 
-def composer_titles(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    return search.composer_titles(Corpus(spark, tables_dir).catalog, text)
+def composer_titles(spark: SparkSession, tables_dir: str, text: str = "",
+                    warehouse: str | None = None) -> DataFrame:
+    return search.composer_titles(_tables(spark, tables_dir, warehouse).catalog, text)
 
 
-def key_hits_with_metadata(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    corpus = Corpus(spark, tables_dir)
+def key_hits_with_metadata(spark: SparkSession, tables_dir: str, text: str = "",
+                           warehouse: str | None = None) -> DataFrame:
+    corpus = _tables(spark, tables_dir, warehouse)
     hits = search.search_by_key(corpus.keys_table, text)
     return search.with_catalog_fields(hits, corpus.catalog).select(
         "id", "song_key", "composer", "composition", "movement")
 
 
-def chord_hits_with_metadata(spark: SparkSession, tables_dir: str, text: str = "") -> DataFrame:
-    corpus = Corpus(spark, tables_dir)
-    hits = search.search_by_chord(corpus.chords_table, text)
+def chord_hits_with_metadata(spark: SparkSession, tables_dir: str, text: str = "",
+                             warehouse: str | None = None) -> DataFrame:
+    corpus = _tables(spark, tables_dir, warehouse)
+    hits = search.search_by_chord(corpus.chord_rows, text)
     return search.with_catalog_fields(hits, corpus.catalog).select(
         "id", "chord_value", "composer", "composition", "movement")
 
@@ -96,7 +112,7 @@ def search_result_lines(spark: SparkSession, tables_dir: str, kind: str = "key",
     if kind == "key":
         hits = search.search_by_key(corpus.keys_table, text)
     elif kind == "chord":
-        hits = search.search_by_chord(corpus.chords_table, text)
+        hits = search.search_by_chord(corpus.chord_rows, text)
     elif kind == "composer":
         hits = search.search_by_composer(corpus.catalog, corpus.keys_table, text)
     elif kind == "title":
@@ -115,7 +131,7 @@ def _serving_tables(corpus: Corpus) -> tuple[DataFrame, DataFrame, DataFrame]:
     checkpoint_root(corpus.spark)
     corpus.materialize_weights()
     return (corpus.catalog.checkpoint(), corpus.keys_table.checkpoint(),
-            corpus.chords_table.checkpoint())
+            corpus.chord_rows.checkpoint())
 
 
 def replay_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
@@ -168,6 +168,37 @@ class TableStore:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(path))
 
+    # -- tables written in numbered steps -----------------------------------
+    def write_step(self, name: str, step: int, rows: DataFrame, closed: Column) -> None:
+        """Write what one step found; writing a step again replaces it.
+
+        Rows for which ``closed`` holds are final. The others are open: the
+        next step reads them and writes them anew.
+        """
+        state = F.when(closed, "closed").otherwise("open")
+        rows.withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(
+            self._version_dir(name, step))
+
+    def open_rows(self, name: str, schema: StructType, step: int) -> DataFrame:
+        """The rows that the last step before ``step`` left open."""
+        earlier = [v for v in self.versions(name) if v < step]
+        if not earlier:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(StructType([*schema.fields, StructField("state", StringType(), True)]))
+        return stored.parquet(self._version_dir(name, earlier[-1])).where("state = 'open'").drop("state")
+
+    def read_steps(self, name: str, schema: StructType) -> DataFrame:
+        """The closed rows of all steps, and the rows open after the last one."""
+        steps = self.versions(name)
+        if not steps:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(StructType([
+            *schema.fields, StructField("v", IntegerType(), True), StructField("state", StringType(), True)]))
+        last = F.lit(steps[-1])
+        return (stored.parquet(self.table_dir(name))
+                .where((F.col("v") == last) | ((F.col("v") < last) & (F.col("state") == "closed")))
+                .select(*schema.fieldNames()))
+
     # -- notes, partitioned by source file ---------------------------------
     def load_notes(self, notes: DataFrame) -> None:
         """Replace the stored rows of every source file present in ``notes``."""
@@ -189,6 +220,16 @@ def current_metadata(stored: DataFrame) -> DataFrame:
                          "transcriber", "catalog_name", "seconds")
 
 
+class StoredTables:
+    """The catalog, keys and chords that a corpus analysis wrote, as the searches read them."""
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        store = TableStore(spark, warehouse)
+        self.catalog = current_metadata(store.read(METADATA_TABLE, METADATA_SCHEMA))
+        self.keys_table = store.read(KEYS_TABLE, KEYS_SCHEMA)
+        self.chord_rows = store.read(CHORDS_TABLE, CHORDS_SCHEMA)
+
+
 def upsert_metadata(store: TableStore, catalog_rows: DataFrame) -> DataFrame:
     """Apply catalog deliveries: per id the latest (delivered_at, delivery, line_no) wins.
 
