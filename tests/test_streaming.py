@@ -12,7 +12,8 @@ from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
 from tonal.sources.notes import NOTE_TEXT_FIELDS, read_note_csv, typed_file_lines
 from tonal.streaming.notes_stream import analyze_incrementally, live_keys
-from tonal.plans.tables import TableStore
+from tonal.plans.tables import METADATA_SCHEMA, TableStore
+from tonal.streaming.catalog_stream import catalog_incremental_upsert
 from tonal.streaming.search_stream import (SEARCH_LOG_SCHEMA, VISITS_SCHEMA, VISITS_TABLE, apply_search_batch,
                                            streaming_search_counts, streaming_session_activity)
 
@@ -109,3 +110,22 @@ def test_a_batch_applied_twice_changes_no_visit(spark):
     assert [(s, n) for s, _, n in seen[0]] == [("s1", 1), ("s1", 1), ("s2", 2)]
     # The first visit closed with the first batch, so no later step carries it.
     assert {r["session"] for r in store.open_rows(VISITS_TABLE, VISITS_SCHEMA, 1).collect()} == {"s2"}
+
+
+def test_catalog_deliveries_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="catalog-")
+    schema = METADATA_SCHEMA
+
+    def deliver(day, composers):
+        at = dt.datetime(2026, 1, day)
+        rows = [{"id": id_, "composer": name, "delivered_at": at, "delivery": f"day{day}.csv", "line_no": line}
+                for line, (id_, name) in enumerate(composers)]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema).coalesce(
+            1).write.mode("append").parquet(f"{root}/in")
+        found = catalog_incremental_upsert(spark, f"{root}/in", f"{root}/wh", f"{root}/cp")
+        return {r["id"]: r["composer"] for r in found.collect()}
+
+    assert deliver(5, [(1, "Old"), (1, "Corrected"), (2, "Other")]) == {1: "Corrected", 2: "Other"}
+    assert deliver(6, [(1, "New")]) == {1: "New", 2: "Other"}
+    # A delivery that arrives late doesn't undo a newer one.
+    assert deliver(4, [(1, "Late"), (3, "Third")]) == {1: "New", 2: "Other", 3: "Third"}
