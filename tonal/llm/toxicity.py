@@ -96,7 +96,7 @@ def _restored_features(word: str, model: ToxicityModel) -> tuple[float, int]:
     if not len(data):
         return 0.0, 0
     features = _features(data, np.zeros(1, np.int64), np.array([len(data)]))
-    return float(model.evidence[features].max()), int(features[0, 0])
+    return float(model.evidence[features].max(initial=0)), int(features[0, 0])
 
 
 def _features(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -149,11 +149,12 @@ def _plain_words(block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def strongest_words(block: list[bytes], model: ToxicityModel, label: np.ndarray | None = None,
-                    counts: np.ndarray | None = None) -> np.ndarray:
+                    counts: np.ndarray | None = None, share: float = 0.5) -> np.ndarray:
     """Text x 4: the evidence of the three strongest different words, and the length.
 
-    With ``label`` and ``counts``, each text's own share in the counts is
-    taken out first, as if the model hadn't learned from it.
+    With ``label`` and ``counts`` (clean and toxic texts by feature, of which
+    ``share`` are toxic), each text's own part in the counts is taken out
+    first, as if the model hadn't learned from it.
     """
     data, first, last, text = _plain_words(block)
     features = _features(data, first, last)
@@ -161,8 +162,8 @@ def strongest_words(block: list[bytes], model: ToxicityModel, label: np.ndarray
         evidence = model.evidence[features].max(axis=1, initial=0)
     else:
         own = label[text][:, None]
-        evidence = _evidence(counts[1][features] - own, counts[0][features] - (1 - own),
-                             counts[2, 0]).max(axis=1, initial=0)
+        clean, toxic = counts[:, features]
+        evidence = _evidence(toxic - own, np.maximum(clean - (1 - own), 0), share).max(axis=1, initial=0)
     strong = evidence > 0.5
     rows = [text[strong], features[strong, 0], evidence[strong]]
     begins = np.cumsum([0, *(len(x) + 1 for x in block)])
@@ -239,11 +240,10 @@ def trained_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), kind)), *map(pa.array, (k, a, b))],
                                              ["kind", "key", "clean", "toxic"])
 
+    # A feature that no toxic text has can't raise a score, so it stays out of the driver and the model.
     found = (rows.mapInArrow(count, "kind long, key long, clean long, toxic long").groupBy("kind", "key")
-             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas().astype(np.int64))
-    counts = np.zeros((3, 1 << FEATURE_BITS))
-    own = found[found["kind"] == 0]
-    counts[0, own["key"]], counts[1, own["key"]] = own["clean"], own["toxic"]
+             .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("kind > 0 or toxic > 0")
+             .toPandas().astype(np.int64))
     chars = np.zeros(27**3)
     own = found[found["kind"] == 1]
     chars[own["key"]] = own["clean"]
@@ -253,25 +253,32 @@ def trained_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     trigrams = np.log(chars / chars.sum(axis=2, keepdims=True))
     own = found[found["kind"] == 2]
     clean, toxic = int(own["clean"].sum()), int(own["toxic"].sum())
+    evidence = np.zeros(1 << FEATURE_BITS, np.float32)
     if not clean or not toxic:
-        return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), trigrams, np.array([0.0] * (TOP_WORDS + 1) + [-30]))
-    counts[2, 0] = toxic / (clean + toxic)
-    evidence = _evidence(counts[1], counts[0], counts[2, 0]).astype(np.float32)
-    model = ToxicityModel(evidence, trigrams, np.zeros(TOP_WORDS + 2))
-    shared = docs.sparkSession.sparkContext.broadcast((model, counts.astype(np.float32)))
+        return ToxicityModel(evidence, trigrams, np.array([0.0] * (TOP_WORDS + 1) + [-30]))
+    share = toxic / (clean + toxic)
+    own = found[found["kind"] == 0]
+    key, seen = own["key"].to_numpy(np.int32), own[["clean", "toxic"]].to_numpy(np.int32).T
+    evidence[key] = _evidence(seen[1], seen[0], share)
+    shared = docs.sparkSession.sparkContext.broadcast((trigrams, key, seen))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, counts = shared.value
+        trigrams, key, seen = shared.value
+        counts = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+        counts[:, key] = seen
+        model = ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), trigrams, np.zeros(TOP_WORDS + 2))
+        model.evidence[key] = _evidence(seen[1], seen[0], share)
         for batch in batches:
             toxic, at = batch.column("toxic").to_numpy(), 0
             for block in _blocks(text_rows(batch)):
                 label = toxic[at:at + len(block)]
-                found = strongest_words(block, model, label, counts)
+                found = strongest_words(block, model, label, counts, share)
                 yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(list(found), pa.list_(pa.float64()))],
                                                  ["toxic", "found"])
                 at += len(block)
 
     fit = rows.mapInArrow(describe, "toxic int, found array<double>").toPandas()
+    shared.destroy()
     weights = _logistic(np.stack(fit["found"].tolist()), fit["toxic"].to_numpy(float))
     return ToxicityModel(evidence, trigrams, weights)
 
