@@ -169,6 +169,14 @@ def test_text_probabilities_add_up_and_prefer_known_text(docs):
         assert len(own) > 200 or found[i]["base_score"] == pytest.approx(base)
 
 
+def test_rare_contexts_are_learned_beside_much_other_text(spark):
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=20_000))) for i in range(50)] + [(50, "zyxwv")]
+    tree = trained_tree(spark.createDataFrame(rows, "doc_id long, text string"))
+    seen, unseen = 10 ** tree.log_probability([int.from_bytes(b"zyxwv"), int.from_bytes(b"zyxwq")])
+    assert seen > 0.05 and seen > 5 * unseen
+
+
 def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     prose = "The river rose again last night, and the town woke to find its cellars full. By noon it was dry."
     page = (f"<html><head><title>x</title></head><body><nav><a href='/'>Home</a></nav><article><h1>High &amp; dry</h1>"
