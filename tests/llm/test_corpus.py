@@ -102,9 +102,15 @@ def test_packed_sequences_hold_every_token_once(docs):
     assert len(places) <= -(-sum(counts.values()) // 256) + 2
 
 
-def test_fingerprints_measure_shared_paragraphs(docs):
+def _paragraphs(spark, texts):
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    return {r[0]: set(r[1]) for r in rows.select("text", fingerprints.paragraphs(rows["text"])).collect()}
+
+
+def test_fingerprints_measure_shared_paragraphs(spark, docs):
     texts = [t or "" for t in _texts()]
-    cut = lambda t: {x for x in re.split(fingerprints.PARAGRAPH_END, t) if x.strip(" ")}
+    pairs = zip(texts, texts[1:] + texts[:1], strict=True)
+    cut = _paragraphs(spark, texts + [a[:len(a) - len(a) // 2] + b[:len(a) // 2] for a, b in pairs]).get
     share = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
     rows = {r["doc_id"]: r for r in fingerprints.revision_fingerprints(docs).collect()}
     for i, text in enumerate(texts):
@@ -116,6 +122,17 @@ def test_fingerprints_measure_shared_paragraphs(docs):
     assert rows[0]["fingerprint"] == rows[4]["fingerprint"]
 
 
+def test_half_kept_texts_are_alike_in_any_script(spark):
+    rng = random.Random(11)
+    letters = ["abdeilmnorstu", "абвгдеиклмнорст", "აბგდევზთიკლმნ", "अआइकखगचजटतनपमरल"]
+    texts = [" ".join("".join(rng.choices(a, k=rng.randint(2, 7))) for _ in range(120)) for a in letters]
+    texts += ["".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(400)),
+              " ".join("The " + "".join(rng.choices("abdeilmnorstu", k=30)) + "." for _ in range(20))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in fingerprints.revision_fingerprints(rows).collect():
+        assert 0.15 < r["near_edited"] < 0.6 and r["near_next"] == 0
+
+
 def test_quality_counts_repeated_words_and_drops_navigation(spark):
     good = "The river rose again last night, and the lower town woke to find its cellars full of water."
     rows = [(0, good), (1, "Home | World | Sport | Music | Film | Books | Food | Travel | Jobs | Cars | Help"),

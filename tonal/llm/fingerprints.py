@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 from tonal.operators.sequences import global_positions
 from tonal.sources.tables import read_table
 
-#: Paragraphs end with their line. Long lines are cut at some of their sentence ends too, which a letter picks.
-PARAGRAPH_END = r"\n|(?<=[.!?]) (?=[AO])"
+#: Paragraphs end with their line, and with every sentence.
+PARAGRAPH_END = r"\n|(?<=[.!?\u2026\u061F\u06D4\u0964\u1362]) |(?<=[\u3002\uFF01\uFF1F])"
+#: Those of so many characters are cut further, after words that a hash picks: one in WORDS_A_CUT.
+LONG_PARAGRAPH = 100
+WORDS_A_CUT = 8
+#: Scripts without spaces between words are taken character by character.
+WORD_END = r"(?<= )|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}])"
 ROW_CELLS = 12
 ROWS = 3
 #: Digests of both versions that share one table, on average.
@@ -39,10 +44,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def paragraphs(text: Column) -> Column:
+    """The paragraphs of a text. Where one ends depends only on the words there, so an edit leaves the others as they are."""
+    def cut(long: Column) -> Column:
+        words = F.transform(F.split(long, WORD_END), lambda word: F.when(
+            F.pmod(F.xxhash64(word), F.lit(WORDS_A_CUT)) == 0, F.concat(word, F.lit("\n"))).otherwise(word))
+        return F.split(F.array_join(words, ""), "\n")
+
+    found = F.transform(F.split(text, PARAGRAPH_END),
+                        lambda x: F.when(F.length(x) >= LONG_PARAGRAPH, cut(x)).otherwise(F.array(x)))
+    return F.filter(F.flatten(found), lambda x: F.trim(x) != "")
+
+
 def paragraph_digests(text: Column) -> Column:
     """The distinct digests of the paragraphs of a text."""
-    return F.array_distinct(F.transform(F.filter(F.split(text, PARAGRAPH_END), lambda x: F.trim(x) != ""),
-                                        lambda x: F.xxhash64(x)))
+    return F.array_distinct(F.transform(paragraphs(text), lambda x: F.xxhash64(x)))
 
 
 def _in_cell(digest: Column, cell: Column) -> Column:
