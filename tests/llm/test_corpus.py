@@ -8,6 +8,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tonal.llm import byte_pairs, fingerprints, languages, line_quality, near_duplicates, packing, page_text
@@ -169,9 +170,15 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert found[0] > 0.7 and found[3] > 0.7 and found[1] < 0.5 and found[2] < 0.5
 
 
-def test_text_probabilities_add_up_and_prefer_known_text(docs):
-    import numpy as np
+def test_combined_disguises_are_found():
+    # Disguised words made up for this test.
+    words = ["m 0 r 0 n", "1 d 1 o t", "idi07", "m-0-r-0-n", "l053r"]
+    for word in words:
+        data = np.frombuffer(f"the {word} of 1990 or 2024-01-10, town! 1 2 3 4 5".encode(), np.uint8)
+        assert [x.replace(" ", "") for _, x in toxicity._disguised(data)] == [word.replace(" ", "")]
+
 
+def test_text_probabilities_add_up_and_prefer_known_text(docs):
     tree = trained_tree(docs)
     code = np.uint64(int.from_bytes(b"the "))
     following = (code << np.uint64(8)) + np.arange(256, dtype=np.uint64)

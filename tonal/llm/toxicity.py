@@ -42,6 +42,7 @@ BLOCK_BYTES = 2 << 20
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 _SIGN = np.isin(np.arange(256), [ord(c) for c in READINGS])
+_CLOSING = np.isin(np.arange(256), [ord(c) for c in "!|("])
 _BETWEEN = np.isin(np.arange(256), [ord(c) for c in SEPARATORS.strip()])
 
 
@@ -72,6 +73,8 @@ def restored(word: str, model: ToxicityModel) -> str:
             run += 1
         if char in READINGS:
             choices = [c * k for c in READINGS[char] for k in {1, min(run, 2)}]
+            if char in "!|(" and at + run == len(word):
+                choices.append("")
         elif char.isalpha():
             choices = [char * k for k in ({1, 2} if run > 2 else {run})]
         else:
@@ -109,22 +112,27 @@ def _features(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarr
 def _disguised(data: np.ndarray) -> list[tuple[int, str]]:
     """(first byte, word) of every word with more than one reading; ``data`` is lower-case."""
     letter, space = _LETTER[data], WHITE_SPACE[data]
-    before, after = np.append(False, letter[:-1]), np.append(letter[1:], False)
-    mark = _SIGN[data] & after
+    part = letter | _SIGN[data]
+    before, after = np.append(False, part[:-1]), np.append(part[1:], False)
+    # At the end of a word, some signs are mere punctuation.
+    mark = _SIGN[data] & (after | before & ~_CLOSING[data])
     mark[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
     mark |= _BETWEEN[data] & before & after
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
     first, last = edge[::2], edge[1::2]
     found = []
     if len(first):
-        for i in np.unique(np.searchsorted(first, np.flatnonzero(mark), side="right") - 1):
+        # Numbers have no letter and stay numbers.
+        worded = np.add.reduceat(letter, first, dtype=np.int64) > 0
+        marked = np.unique(np.searchsorted(first, np.flatnonzero(mark), side="right") - 1)
+        for i in marked[worded[marked]]:
             found.append((int(first[i]), data[first[i]:last[i]].tobytes().decode("utf-8", "replace")))
-        # Single letters in a row are one word, spaced apart.
-        single = np.concatenate([[False], (last - first == 1) & letter[first], [False]])
+        # Single letters and signs in a row are one word, spaced apart.
+        single = np.concatenate([[False], (last - first == 1) & part[first], [False]])
         turns = np.flatnonzero(np.diff(single.astype(np.int8)))
         for a, b in zip(turns[::2], turns[1::2], strict=True):
-            if b - a >= 4:
-                found.append((int(first[a]), data[first[a:b]].tobytes().decode()))
+            if b - a >= 4 and worded[a:b].any():
+                found.append((int(first[a]), data[first[a:b]].tobytes().decode("utf-8", "replace")))
     return found
 
 
