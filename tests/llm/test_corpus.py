@@ -211,6 +211,16 @@ def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     assert found == {0: f"High & dry {prose} More text. Lasting", 1: "", 2: ""}
 
 
+def test_unclosed_elements_leave_the_article_whole():
+    prose = "The river rose again last night, and the town woke to find its cellars full. By noon it was dry."
+    text = lambda html: page_text.main_text(html, page_text.default_model())
+    assert text(f"<head><title>x</title><body><article><p>{prose}</p></article>") == prose
+    assert text(f"<article><p><svg class='i'/>{prose}</p><p>{prose}</p></article>") == f"{prose} {prose}"
+    for tag in ("svg", "button", "iframe", "script"):
+        assert text(f"<article><p>{prose}<{tag}>x<p>{prose}</article>") == f"{prose} {prose}"
+    assert text(f"<article><p>{prose}<button><div>x</div></button></article>") == prose
+
+
 def test_empty_tables_give_no_rows(docs):
     none, vocabulary = docs.where("false"), default_vocabulary()
     model = languages.trained_model(none)

@@ -26,13 +26,18 @@ from tonal.llm.labelled_pages import PAGES
 from tonal.session import ship_library
 from tonal.sources.tables import read_table
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|select|button|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>", re.I | re.S)
 ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 BLOCKS = frozenset(
     "article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
     "html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+_BLOCK = rf"/?(?:{'|'.join(sorted(BLOCKS))})(?=[\s/>])"
+#: Elements without text of the article are left out whole. One that is never closed ends at the next block element.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(script|style|iframe|textarea|title)\b[^>]*>(?:.*?</\1\s*>|(?:[^<]++|<(?!{_BLOCK}))*+)"
+    r"|<(?!svg\b[^>]*/>)(noscript|template|svg|object|select|button)\b[^>]*>"
+    rf"(?:(?:[^<]++|<(?!/?\2\b))*+</\2\s*>|(?:[^<]++|<(?!/?\2\b|{_BLOCK}))*+)"
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>", re.I | re.S)
 #: A new element of the first kind ends an open one of the others.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
@@ -76,14 +81,14 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     for found in MARKUP.finditer(html):
         add(html[at:found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if tag == "a":
-            links = 0 if found[2] else 1
+            links = 0 if found[3] else 1
         elif tag in SPACES:
             pieces.append((path[-1], " "))
         elif tag not in BLOCKS or tag in ("html", "body"):
             continue
-        elif found[2]:
+        elif found[3]:
             open_ = next((i for i in range(len(path) - 1, 0, -1) if nodes[path[i]].tag == tag), 0)
             if open_:
                 del path[open_:]
@@ -93,7 +98,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             while len(path) > 1 and nodes[path[-1]].tag in ends:
                 path.pop()
             names, label = [], nodes[path[-1]].label
-            for key, *values in ATTRIBUTE.findall(found[4]):
+            for key, *values in ATTRIBUTE.findall(found[5]):
                 value = "".join(values).lower()
                 if key.lower() in ("class", "id", "role"):
                     names += [x for x in re.split(r"[^a-z]+", value) if x]
