@@ -221,6 +221,15 @@ def test_unclosed_elements_leave_the_article_whole():
     assert text(f"<article><p>{prose}<button><div>x</div></button></article>") == prose
 
 
+def test_text_outside_all_blocks_can_be_the_article():
+    prose = "The river rose again last night, and the town woke to find its cellars full. By noon it was dry."
+    text = lambda html: page_text.main_text(html, page_text.default_model())
+    article = "<br>".join([prose] * 8)
+    whole = " ".join([prose] * 8)
+    assert text(f"<body>{article}</body>") == whole
+    assert text(f"<body><div class='menu'><a href='/'>Home</a></div>{article}</body>") == whole
+
+
 def test_empty_tables_give_no_rows(docs):
     none, vocabulary = docs.where("false"), default_vocabulary()
     model = languages.trained_model(none)

@@ -64,16 +64,22 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and all pieces of text with their element.
 
     Unclosed and stray tags are allowed. Inline elements belong to the block
-    around them. Line breaks become a space.
+    around them. Line breaks become a space. Text outside all blocks, up to the
+    next one, counts as an element of its own.
     """
-    nodes, pieces, path, links, at = [Node("html", (), -1)], [], [0], 0, 0
+    nodes, pieces, path, links, at, loose = [Node("html", (), -1)], [], [0], 0, 0, 0
 
     def add(raw: str) -> None:
+        nonlocal loose
         if raw:
             text = unescape(raw) if "&" in raw else raw
-            pieces.append((path[-1], text))
             size = len(text.strip())
-            node = nodes[path[-1]]
+            if size and not path[-1] and not loose:
+                loose = len(nodes)
+                nodes[0].children.append(loose)
+                nodes.append(Node("text", (), 0))
+            pieces.append((path[-1] or loose, text))
+            node = nodes[path[-1] or loose]
             node.chars += size
             node.linked += size if links else 0
             node.sentence = node.sentence or text.rstrip().endswith((".", "!", "?"))
@@ -85,7 +91,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag == "a":
             links = 0 if found[3] else 1
         elif tag in SPACES:
-            pieces.append((path[-1], " "))
+            pieces.append((path[-1] or loose, " "))
         elif tag not in BLOCKS or tag in ("html", "body"):
             continue
         elif found[3]:
@@ -94,7 +100,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 del path[open_:]
             links = 0
         else:
-            ends, links = ENDS.get(tag, ()), 0
+            ends, links, loose = ENDS.get(tag, ()), 0, 0
             while len(path) > 1 and nodes[path[-1]].tag in ends:
                 path.pop()
             names, label = [], nodes[path[-1]].label
@@ -178,7 +184,7 @@ def main_text(html: str, model: PageModel) -> str:
     """The text of all elements inside the article, in page order, with single spaces."""
     nodes, pieces = parse(html)
     chance = marginals(nodes, model)
-    chance[0] = chance[0] if len(nodes) == 1 else 0.0
+    chance[0] = 0.0
     parts, last = [], None
     for node, text in pieces:
         if chance[node] > 0.5:
