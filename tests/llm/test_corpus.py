@@ -156,6 +156,17 @@ def test_languages_of_mixed_text_come_as_spans(spark):
     assert [(s["start"], s["length"], s["lang"]) for s in found[0]["spans"]] == [(0, 20, "en"), (20, 10, "de")]
 
 
+def test_languages_in_any_script_are_told_apart(spark):
+    texts = {"en": "the house and the river are by the old town ", "ka": "სახლი და მდინარე ძველ ქალაქთან არის ",
+             "hy": "տունը և գետը հին քաղաքի մոտ են ", "am": "ቤቱ እና ወንዙ በአሮጌው ከተማ አጠገብ ናቸው "}
+    rows = spark.createDataFrame([(i, t * 8, lang) for i, (lang, t) in enumerate(texts.items())],
+                                 "doc_id long, text string, lang string")
+    block = [t.encode() for t in texts.values()]
+    assert languages.labelled(block, languages.trained_model(rows))[0].to_pylist() == list(texts)
+    assert languages.labelled(block, languages.trained_model(rows.where("lang = 'en'")))[0].to_pylist() == [
+        "en", "und", "und", "und"]
+
+
 def test_disguised_insults_are_restored_and_scored(spark):
     rng = random.Random(3)
     words = ["river", "house", "town", "water", "night", "bridge", "street", "mayor", "cellar", "stone"]

@@ -32,7 +32,7 @@ TRIGRAM_BITS = 16
 #: Bytes of text that are labelled together.
 BLOCK_BYTES = 4 << 20
 
-#: Scripts by the first byte of a letter in UTF-8; other bytes say nothing.
+#: Scripts by the first byte of a letter in UTF-8; bytes that aren't here say nothing.
 SCRIPTS = {
     "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCB)],
     "greek": [0xCD, 0xCE, 0xCF],
@@ -42,10 +42,17 @@ SCRIPTS = {
     "indic": [0xE0],
     "han and kana": [0xE3, 0xE4, 0xE5, 0xE6, 0xE7, 0xE8, 0xE9],
     "hangul": [0xEA, 0xEB, 0xEC, 0xED],
+    "other": [0xD4, 0xD5, *range(0xDC, 0xE0), 0xE1],
 }
-_SCRIPT = np.zeros(256, np.uint8)
+MASKS = 1 << len(SCRIPTS)
+#: By the first two bytes, as some first bytes are shared by scripts, or by letters and symbols.
+_SCRIPT = np.zeros((256, 256), np.uint16)
 for _i, _bytes in enumerate(SCRIPTS.values()):
     _SCRIPT[_bytes] = 1 << _i
+_SCRIPT[0xE1, 0xB8:0xBC] = _SCRIPT[0x61, 0]
+_SCRIPT[0xE1, 0xBC:0xC0] = _SCRIPT[0xCE, 0]
+_SCRIPT[0xD6, 0x80:0x90] = _SCRIPT[0xE2, 0xB0:0xB8] = _SCRIPT[0xF0, 0x90:0x9F] = _SCRIPT[0xE1, 0x80]
+_SCRIPT[0xF0, 0xA0:0xB4] = _SCRIPT[0xE4, 0]
 
 
 @dataclass(frozen=True)
@@ -76,13 +83,13 @@ def _words(block: list[bytes]) -> Words:
     code = data[inner - 1] << np.uint32(16) | data[inner] << np.uint32(8) | data[inner + 1]
     trigrams = code * np.uint32(0x9E3779B1) >> np.uint32(32 - TRIGRAM_BITS)
     first = np.flatnonzero(space[inner - 1])
-    script = _SCRIPT[data[inner]]
+    script = _SCRIPT[data[inner], data[inner + 1]]
     begins = np.cumsum([1, *(len(x) + 1 for x in block)])
     if len(first):
         scripts = np.bitwise_or.reduceat(script, first)
         letters = np.add.reduceat((script > 0).astype(np.int64), first)
     else:
-        scripts, letters = np.zeros(0, np.uint8), np.zeros(0, np.int64)
+        scripts, letters = np.zeros(0, np.uint16), np.zeros(0, np.int64)
     return Words(trigrams, first, scripts, letters, np.searchsorted(inner[first], begins))
 
 
@@ -111,7 +118,7 @@ def trained_model(docs: DataFrame, language: str = "lang") -> LanguageModel:
             names = np.array(batch.column("lang").to_pylist(), object)
             values = np.array([*text_rows(batch), None], object)[:-1]
             for name in set(names):
-                total = found.setdefault(name, np.zeros((1 << TRIGRAM_BITS) + 256, np.int64))
+                total = found.setdefault(name, np.zeros((1 << TRIGRAM_BITS) + MASKS, np.int64))
                 for block in _blocks(values[names == name]):
                     words = _words(block)
                     total += np.bincount(words.trigrams, minlength=len(total))
@@ -126,25 +133,28 @@ def trained_model(docs: DataFrame, language: str = "lang") -> LanguageModel:
     rows = known.select("text", F.col(language).alias("lang")).mapInArrow(counts, "lang string, key long, n long")
     found = rows.groupBy("lang", "key").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(found["lang"].unique())
-    table = np.zeros(((1 << TRIGRAM_BITS) + 256, len(names)))
+    table = np.zeros(((1 << TRIGRAM_BITS) + MASKS, len(names)))
     table[found["key"].astype(int), pd.Categorical(found["lang"], names).codes] = found["n"]
     trigrams, scripts = table[:1 << TRIGRAM_BITS], table[1 << TRIGRAM_BITS:]
     log = np.log((trigrams + 0.5) / (trigrams.sum(axis=0) + 0.5 * len(trigrams)))
-    used = [[scripts[np.arange(256) & 1 << i > 0, j].sum() >= SCRIPT_SHARE * scripts[:, j].sum() for i in range(8)]
+    used = [[scripts[np.arange(MASKS) & 1 << i > 0, j].sum() >= SCRIPT_SHARE * scripts[:, j].sum() for i in range(len(SCRIPTS))]
             for j in range(len(names))]
     return LanguageModel(names, (log - log.max(axis=1, keepdims=True, initial=-np.inf)).astype(np.float32),
-                         np.array([sum(1 << i for i in range(8) if x[i]) for x in used], np.uint8))
+                         np.array([sum(1 << i for i in range(len(SCRIPTS)) if x[i]) for x in used], np.uint16))
 
 
 def word_scores(words: Words, model: LanguageModel) -> np.ndarray:
-    """Word x language; languages not written in a word's script are out of the question."""
+    """Word x language; languages not written in a word's script are out of the question.
+
+    Words without a letter, or in a script of no known language, speak for none.
+    """
     if not len(words.first):
         return np.zeros((0, len(model.languages)), np.float32)
     scores = np.stack([np.add.reduceat(model.scores[:, j][words.trigrams], words.first)
                        for j in range(len(model.languages))], axis=1)
-    scores[words.scripts == 0] = 0
     fits = (words.scripts[:, None] & model.scripts) > 0
-    scores[~fits & fits.any(axis=1)[:, None]] = -1e4
+    scores[~fits] = -1e4
+    scores[~fits.any(axis=1)] = 0
     return scores
 
 
@@ -184,7 +194,8 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     words. ``lang_pred`` is the language of most letters, the first in
     alphabetical order if several tie, and ``score`` its share of them. A null
     text and one without a letter get ``und``, a score of 0 and no spans; so
-    does every text if the model knows no language. ``docs`` needs ``doc_id``
+    does one with most letters in scripts of no known language, and every
+    text if the model knows no language. ``docs`` needs ``doc_id``
     and ``text``; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -210,19 +221,21 @@ def labelled(block: list[bytes], model: LanguageModel) -> list[pa.Array]:
     words = _words(block)
     names, shares, spans = [], [], []
     label = best_path(word_scores(words, model), words.texts) if model.languages else np.zeros(0, np.uint8)
+    foreign = np.where((words.scripts[:, None] & model.scripts).any(axis=1), 0, words.letters)
     for i, text in enumerate(block):
         a, b = words.texts[i], words.texts[i + 1]
         # Bytes alone can't tell all letters from symbols.
-        if not model.languages or not (text.isascii() and words.letters[a:b].any()
+        strange = foreign[a:b].sum()
+        if not model.languages or 2 * strange > words.letters[a:b].sum() or not (text.isascii() and words.letters[a:b].any()
                                        or any(map(str.isalpha, text.decode("utf-8", "replace")))):
             names.append(UNKNOWN)
             shares.append(0.0)
             spans.append([])
             continue
         own = label[a:b]
-        weight = np.bincount(own, np.maximum(words.letters[a:b], 1e-3), len(model.languages))
+        weight = np.bincount(own, np.maximum(words.letters[a:b] - foreign[a:b], 1e-3), len(model.languages))
         names.append(model.languages[weight.argmax()])
-        shares.append(float(weight.max() / weight.sum()))
+        shares.append(float(weight.max() / (weight.sum() + strange)))
         edges = np.append(np.flatnonzero(np.diff(own, prepend=own[0] + 1)), b - a).tolist()
         spans.append([{"start": x, "length": y - x, "lang": model.languages[own[x]]}
                       for x, y in zip(edges[:-1], edges[1:], strict=True)])
