@@ -1,13 +1,10 @@
-"""Passages that repeat earlier documents, found by relative Lempel-Ziv parsing.
+"""Passages that repeat earlier documents, found by looking up every window of words.
 
-Every document is factored against the documents before it. A factor is a
-stretch of words that some earlier document holds too; only factors of at
-least ``min_words`` words count, so the parse looks up windows of that many
-words. Windows that follow each other in one reference extend a factor, and
-windows across the boundary of two factors are looked up as well, so each
-repeated window is found wherever the greedy parse cuts.
+A window is a run of ``min_words`` words. It is repeated if an earlier document
+holds the same words in a row, and repeated windows that overlap or touch form
+one passage, whichever documents they repeat.
 
-The references are indexed in blocks. The block of a window is named by its
+The windows are indexed in blocks. The block of a window is named by its
 anchor, the smallest hash among its runs of ``ANCHOR_WORDS`` words. Equal
 windows have equal anchors, so one block holds all windows that can match,
 and about fifteen windows in a row share a block and travel as one row.
@@ -17,7 +14,7 @@ and about fifteen windows in a row share a block and travel as one row.
    third of all documents adds one row per batch to its block.
 2. Blocks with a single row can't match and are dropped by Spark; the others
    are resolved in order of doc_id.
-3. The factors found are cut out of the texts.
+3. The passages found are cut out of the texts.
 """
 
 from __future__ import annotations
