@@ -46,3 +46,8 @@ def read_vocabulary(text: str) -> Vocabulary:
 def default_vocabulary(name: str = "byte_bpe_50k.json") -> str:
     """The contents of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def default_piece_model(name: str = "piece_bpe_32k.model") -> bytes:
+    """The contents of a piece model in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
