@@ -41,11 +41,11 @@ STRETCH = 256
 #: Links of a group beyond which they are counted by ids, not one by one.
 LARGE_GROUP = 4096
 #: Texts are encoded by word. Words are remembered until they have more characters than this together.
-MOST_CHARS = 1 << 22
+MOST_CHARS = 1 << 23
 _SPACE = r"\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No token of either kind reaches over such a place.
 _WORD_START = re.compile(f"(?<=[^{_SPACE}])(?= )")
-_JOINED = re.compile(f"[^{_SPACE}▁][{_SPACE}▁]")
+_JOINED = re.compile(f"[^{_SPACE}▁]▁")
 
 
 def spread(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
