@@ -6,8 +6,9 @@ import tempfile
 import zipfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from tonal.sources.archives import convert_archives, decode_members
+from tonal.sources.archives import convert_archives, decode_members, read_npz_archives
 
 
 def npy(array) -> bytes:
@@ -59,3 +60,19 @@ def test_convert_archive_files(spark):
     part = os.path.join(out, "id=1727")
     text = "".join(open(os.path.join(part, f)).read() for f in os.listdir(part) if f.startswith("part"))
     assert text.strip() == "0,10,1,60,0"
+
+
+def test_members_of_one_archive_are_read_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="npz-")
+    path = os.path.join(root, "all.npz")
+    np.savez_compressed(path, **{str(i): np.full((50, 5), i) for i in range(40)})
+    with zipfile.ZipFile(path, "a") as archive:
+        archive.writestr("40.npy", b"stored, and damaged below")
+    damaged = bytearray(open(path, "rb").read())
+    damaged[damaged.index(b"damaged below")] ^= 1
+    open(path, "wb").write(damaged)
+    members = read_npz_archives(spark, root).withColumn("task", F.spark_partition_id())
+    assert members.select("task").distinct().count() > 4
+    found = {r["member"]: r["payload"] for r in members.collect()}
+    assert found.pop("40") == b"" and len(found) == 40
+    assert all((np.load(io.BytesIO(x)) == int(name)).all() for name, x in found.items())

@@ -7,13 +7,16 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
 from tonal.sources.notes import NOTE_TEXT_FIELDS, read_note_csv, typed_file_lines
-from tonal.streaming.notes_stream import analyze_incrementally, live_keys
+from tonal.plans.grouped import notes_table
 from tonal.plans.tables import METADATA_SCHEMA, TableStore
 from tonal.streaming.catalog_stream import catalog_incremental_upsert
+from tonal.streaming.notes_stream import (analyze_incrementally, apply_note_batch, live_chords_table, live_keys,
+                                          live_keys_table)
 from tonal.streaming.search_stream import (SEARCH_LOG_SCHEMA, VISITS_SCHEMA, VISITS_TABLE, apply_search_batch,
                                            streaming_search_counts, streaming_session_activity)
 
@@ -46,6 +49,52 @@ def test_incremental_analysis_survives_restart(spark):
     assert sorted(map(tuple, keys.collect())) == sorted(map(tuple, key_ops.detect_keys(batch).collect()))
 
 
+def test_a_write_that_breaks_off_loses_nothing(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="landing-")
+    store = TableStore(spark, os.path.join(root, "wh"))
+    for id_ in (1, 2, 257, 258):  # 1 and 257 share a bucket of the notes
+        write_notes(f"{root}/a/{id_}.csv", [note(0, 100, id_ % 12, 0), note(0, 5, 60, 1)], 1000)
+    write_notes(f"{root}/b/1.csv", [note(0, 900, 67, 0)], 1000)
+    write_notes(f"{root}/b/2.csv", [note(0, 900, 67, 0)], 1000)
+    apply_note_batch(store, read_note_csv(spark, f"{root}/a"))
+    state = lambda: [sorted(map(tuple, t(store).read().drop("source_file").collect()), key=repr)
+                     for t in (notes_table, live_keys_table, live_chords_table)]
+    before = state()
+    assert {r[0] for r in before[1]} == {1, 2, 257, 258}
+
+    create, written = TableStore.create_file, []
+
+    def break_off(self, path):
+        written.append(path)
+        if "/finished/" in path:
+            raise RuntimeError("the job dies with all its rows written")
+        return create(self, path)
+
+    monkeypatch.setattr(TableStore, "create_file", break_off)
+    with pytest.raises(RuntimeError):
+        apply_note_batch(store, read_note_csv(spark, f"{root}/b"))
+    monkeypatch.undo()
+    assert written and state() == before
+    for _ in range(2):  # the batch is replayed, and replayed once more
+        apply_note_batch(store, read_note_csv(spark, f"{root}/b"))
+        expected = typed_file_lines(read_note_csv(spark, root))
+        assert state()[1] == sorted(map(tuple, key_ops.detect_keys(expected).collect()))
+        assert state()[2] == sorted(map(tuple, chord_ops.detect_chords(expected).collect()))
+        assert len(state()[0]) == 10
+
+
+def test_a_few_recordings_are_read_from_their_buckets(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    for id_ in range(1, 9):
+        write_notes(f"{root}/in/{id_}.csv", [note(0, 100, 60, 0)], 1000)
+    table = notes_table(TableStore(spark, f"{root}/wh"))
+    table.replace(typed_file_lines(read_note_csv(spark, f"{root}/in")))
+    some = table.read([3, 5, 259])
+    assert {r["id"] for r in some.collect()} == {3, 5}
+    assert {x.split("bucket=")[1].split("/")[0] for x in some.inputFiles()} == {"3", "5"}
+    assert table.read([100]).collect() == []
+
+
 LOG_SCHEMA = pa.schema([("request_id", pa.int64()), ("requested_at", pa.timestamp("us", tz="UTC")),
                         ("logged_at", pa.timestamp("us", tz="UTC")), ("search_kind", pa.string()),
                         ("query_text", pa.string()), ("session", pa.string())])

@@ -9,10 +9,8 @@ No table format with MERGE is assumed. Two layouts cover the needs:
   ``_SUCCESS`` marker. A half-written version is never read, so a lost
   executor or a crashed writer leaves the table as it was. One writer at a
   time is assumed.
-* The notes table is partitioned by ``source_file`` and written with dynamic
-  partition overwrite, so loading a file replaces that file's rows and leaves
-  every other file untouched. Writes are rebalanced by file, with adaptive
-  execution splitting very large files over several tasks.
+* Tables that grow write by write, such as the notes, are replaced group by
+  group (see ``tonal.plans.grouped``).
 
 Folders are listed through Hadoop's FileSystem API, so the store works on
 any file system the cluster reads (HDFS, object stores, shared mounts).
@@ -27,13 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
-from tonal.session import checkpoint_root
 from tonal.sources.catalog import CATALOG_FIELDS
-from tonal.sources.notes import TYPED_NOTE_COLUMNS
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
-NOTES_TABLE = "notes"
 KEYS_TABLE = "keys"
 CHORDS_TABLE = "chords"
 METADATA_TABLE = "metadata"
@@ -49,9 +44,6 @@ def schema_of(columns: str) -> StructType:
     return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
 
 
-NOTES_SCHEMA = schema_of(
-    "id bigint, line_no int, start_time bigint, end_time bigint, instrument_id int, "
-    "note_id int, measure int, beat double, note_value string, song_id string, source_file string")
 KEYS_SCHEMA = schema_of("id bigint, song_key string")
 CHORDS_SCHEMA = schema_of("id bigint, measure int, chord_value string, chord_id string")
 METADATA_SCHEMA = schema_of(
@@ -75,18 +67,19 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def names(self, folder: str) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        fs, path = self._fs(), self._path(folder)
+        return [x.getPath().getName() for x in fs.listStatus(path)] if fs.exists(path) else []
+
+    def create_file(self, path: str) -> bool:
+        """Create an empty file; False if it was there already."""
+        return self._fs().createNewFile(self._path(path))
+
     def versions(self, name: str) -> list[int]:
-        fs = self._fs()
-        base = self._path(self.table_dir(name))
-        if not fs.exists(base):
-            return []
-        found = []
-        for status in fs.listStatus(base):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(
-                    self._path(f"{self.table_dir(name)}/{status.getPath().getName()}/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        folder = self.table_dir(name)
+        return sorted(int(m.group(1)) for x in self.names(folder)
+                      if (m := _VERSION.match(x)) and "_SUCCESS" in self.names(f"{folder}/{x}"))
 
     def _version_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v={version:06d}"
@@ -124,50 +117,6 @@ class TableStore:
         kept = old.join(new_rows.select(*key_cols).distinct(), key_cols, "left_anti")
         return self.write_version(name, kept.unionByName(new_rows.select(*schema.fieldNames())))
 
-    # -- keyed tables partitioned by key bucket -----------------------------
-    def read_bucketed(self, name: str, schema: StructType) -> DataFrame:
-        path = self.table_dir(name)
-        if not self._fs().exists(self._path(path)):
-            return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(StructType(schema.fields + [
-            StructField("_bucket", IntegerType(), True)])).parquet(path)
-        return stored.where(F.col(schema.fieldNames()[0]).isNotNull()).select(*schema.fieldNames())
-
-    def replace_in_buckets(self, name: str, new_rows: DataFrame, replaced_keys: DataFrame,
-                           key_col: str | list[str], schema: StructType,
-                           buckets: int = 64) -> None:
-        """Replace the rows of ``replaced_keys`` by ``new_rows``, rewriting only their buckets.
-
-        ``key_col`` is one key column or several; the bucket hashes the first.
-        The table is partitioned by a hash bucket of the key and written
-        with dynamic partition overwrite, so the cost of a write follows the
-        keys it touches, not the table size. The merged rows of the touched
-        buckets are checkpointed before the overwrite, so the write never
-        reads the files it replaces. Each touched bucket also gets one marker
-        row (null key, filtered out by readers) so that a bucket left empty is
-        still overwritten.
-        """
-        checkpoint_root(self.spark)
-        keys = [key_col] if isinstance(key_col, str) else list(key_col)
-        bucket = F.pmod(F.xxhash64(F.col(keys[0])), F.lit(buckets)).cast("int")
-        touched = replaced_keys.select(bucket.alias("_bucket")).distinct()
-        path = self.table_dir(name)
-        fields = schema.fieldNames()
-        new = new_rows.select(*fields).withColumn("_bucket", bucket)
-        merged = new
-        if self._fs().exists(self._path(path)):
-            stored = self.spark.read.schema(StructType(schema.fields + [
-                StructField("_bucket", IntegerType(), True)])).parquet(path)
-            kept = (stored.join(touched, "_bucket", "left_semi")
-                    .where(F.col(keys[0]).isNotNull())
-                    .join(replaced_keys.select(*keys).distinct(), keys, "left_anti"))
-            merged = kept.select(*fields, "_bucket").unionByName(new)
-        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                   for f in schema.fields], "_bucket")
-        rows = merged.unionByName(markers).checkpoint()
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(path))
-
     # -- tables written in numbered steps -----------------------------------
     def write_step(self, name: str, step: int, rows: DataFrame, closed: Column) -> None:
         """Write what one step found; writing a step again replaces it.
@@ -199,20 +148,6 @@ class TableStore:
                 .where((F.col("v") == last) | ((F.col("v") < last) & (F.col("state") == "closed")))
                 .select(*schema.fieldNames()))
 
-    # -- notes, partitioned by source file ---------------------------------
-    def load_notes(self, notes: DataFrame) -> None:
-        """Replace the stored rows of every source file present in ``notes``."""
-        rows = notes.select(*NOTES_SCHEMA.fieldNames()).hint("rebalance", "source_file")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(self.table_dir(NOTES_TABLE)))
-
-    def read_notes(self) -> DataFrame:
-        path = self.table_dir(NOTES_TABLE)
-        fs = self._fs()
-        if not fs.exists(self._path(path)):
-            return self.spark.createDataFrame([], NOTES_SCHEMA).select(*TYPED_NOTE_COLUMNS)
-        return self.spark.read.schema(NOTES_SCHEMA).parquet(path).select(*TYPED_NOTE_COLUMNS)
-
 
 def current_metadata(stored: DataFrame) -> DataFrame:
     """The metadata columns of a stored metadata table."""

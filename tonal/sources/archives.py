@@ -4,14 +4,17 @@ A member is readable when it is a complete ``.npy`` array of integer or
 float type with one or two dimensions. Object arrays are never unpickled;
 they, and every other unreadable member, become one row with an error text.
 
-Archives are opened on the executors, one archive per task and one member at
-a time, from a path every executor can read (a shared mount, or any URI that
-pyarrow's file systems open, such as HDFS or S3).
+An archive may hold a whole corpus. So its directory is read first, which lists
+where each member lies, and the members are then dealt out: every task seeks to
+its own members and reads nothing else of the archive. Archives lie on a path
+every executor can read (a shared mount, or any URI that pyarrow's file systems
+open, such as HDFS or S3).
 """
 
 from __future__ import annotations
 
 import io
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -22,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonal.session import ship_library
-from tonal.sources.notes import MAX_RECORDING_ID
+from tonal.sources.notes import MAX_RECORDING_ID, filter_id_range
 
 MEMBER_SCHEMA = "archive string, member string, payload binary"
+PLACE_SCHEMA = "archive string, member string, place long, packed long, method int, crc long"
 DECODED_SCHEMA = "id bigint, row_index bigint, values array<double>, error string"
 _ROWS_PER_BATCH = 10_000
 
@@ -39,32 +43,56 @@ def _open(path: str):
     return open(path, "rb")
 
 
-def _archive_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _member_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each member lies, from the directory at the end of its archive."""
     for batch in batches:
         for path in batch["path"]:
             with _open(path) as handle, zipfile.ZipFile(handle) as archive:
-                for info in archive.infolist():
-                    name = info.filename
-                    member = name[:-4] if name.endswith(".npy") else name
-                    try:
-                        with archive.open(info) as stream:
-                            payload = stream.read()
-                    except (zipfile.BadZipFile, zlib.error, EOFError):
-                        payload = b""  # decoding reports it as unreadable
-                    yield pd.DataFrame({"archive": [path], "member": [member],
-                                        "payload": [payload]})
+                yield pd.DataFrame([(path, x.filename.removesuffix(".npy"), x.header_offset, x.compress_size,
+                                     x.compress_type, x.CRC) for x in archive.infolist()],
+                                   columns=["archive", "member", "place", "packed", "method", "crc"])
+
+
+def _read_member(handle, place: int, packed: int, method: int, crc: int) -> bytes:
+    """The contents of the member at ``place``, or nothing if they are damaged."""
+    handle.seek(place)
+    header = handle.read(30)
+    if len(header) < 30 or header[:4] != b"PK\x03\x04":
+        return b""
+    handle.seek(place + 30 + sum(struct.unpack("<HH", header[26:30])))
+    data = handle.read(packed)
+    if method == zipfile.ZIP_DEFLATED:
+        try:
+            data = zlib.decompress(data, -zlib.MAX_WBITS)
+        except zlib.error:
+            return b""
+    elif method != zipfile.ZIP_STORED:
+        return b""
+    return data if zlib.crc32(data) == crc else b""
+
+
+def _member_payloads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, members in batch.groupby("archive"):
+            with _open(path) as handle:
+                for x in members.sort_values("place").itertuples():
+                    payload = _read_member(handle, int(x.place), int(x.packed), int(x.method), int(x.crc))
+                    yield pd.DataFrame({"archive": [path], "member": [x.member], "payload": [payload]})
 
 
 def read_npz_archives(spark: SparkSession, path: str) -> DataFrame:
     """(archive, member, payload) for every member of the ``.npz`` files under ``path``.
 
     Only file paths are listed on the driver (the binary content column is
-    never read); each archive is then opened by one task.
+    never read). A damaged member has an empty payload.
     """
     ship_library(spark)
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.npz")
              .option("recursiveFileLookup", True).load(path).select("path"))
-    return paths.repartition(F.col("path")).mapInPandas(_archive_members, MEMBER_SCHEMA)
+    # The listed rows are tiny whatever the members' size, so the number of tasks is given.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    members = paths.repartition(tasks, F.col("path")).mapInPandas(_member_places, PLACE_SCHEMA)
+    return members.repartition(tasks, F.col("archive"), F.col("place")).mapInPandas(_member_payloads, MEMBER_SCHEMA)
 
 
 def decode_npy(payload: bytes) -> tuple[np.ndarray | None, str | None]:
@@ -113,10 +141,13 @@ def decode_members(members: DataFrame, lo: int = 0, hi: int = MAX_RECORDING_ID)
     In range: the member name is ASCII digits with a value in [lo, hi].
     Members are spread over tasks by archive and name before decoding.
     """
-    named = members.where(F.col("member").rlike(r"\A[0-9]+\z")).withColumn(
-        "id", F.col("member").try_cast("bigint"))
-    in_range = named.where(F.col("id").between(lo, hi)).select("id", "payload")
-    return in_range.repartition(F.col("id")).mapInPandas(_decode, DECODED_SCHEMA)
+    return in_range(members, lo, hi).select("id", "payload").repartition(F.col("id")).mapInPandas(_decode, DECODED_SCHEMA)
+
+
+def in_range(members: DataFrame, lo: int, hi: int) -> DataFrame:
+    """The members named by a recording id in [lo, hi], with that ``id``."""
+    named = members.where(F.col("member").rlike(r"\A[0-9]+\z")).withColumn("id", F.col("member").try_cast("bigint"))
+    return filter_id_range(named, lo, hi)
 
 
 def write_member_csv(decoded: DataFrame, out_dir: str) -> None:

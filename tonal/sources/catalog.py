@@ -37,17 +37,18 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read metadata delivery CSVs as catalog rows; ``line_no`` ascends within a file.
 
     Quoted text may hold commas, doubled quotes and line breaks, so each file
-    is read in one piece.
+    is read in one piece. Empty text counts as null.
 
     The schema is declared; a malformed id reads as null and is rejected by
     ``current_catalog``.
     """
     raw = (spark.read.schema(CATALOG_CSV_SCHEMA).option("header", True)
            .option("mode", "PERMISSIVE").option("escape", '"').option("multiLine", True).csv(path))
+    text = [F.nullif(F.col(c), F.lit("")).alias(c) for c in CATALOG_FIELDS if c != "seconds"]
     return raw.select(F.col("_metadata.file_path").alias("delivery"),
                       F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias("line_no"),
                       F.col("_metadata.file_modification_time").alias("delivered_at"),
-                      F.col("ID").alias("id"), *CATALOG_FIELDS)
+                      F.col("ID").alias("id"), *text, "seconds")
 
 
 def current_catalog(catalog_rows: DataFrame) -> DataFrame:

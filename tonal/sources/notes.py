@@ -23,6 +23,9 @@ NOTE_TEXT_FIELDS = ["start_time", "end_time", "instrument_id", "note_id",
 NOTE_CSV_SCHEMA = StructType([StructField(f, StringType(), True)
                               for f in NOTE_TEXT_FIELDS])
 
+# Quoted text may hold commas, doubled quotes and line breaks.
+NOTE_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "pathGlobFilter": "*.csv"}
+
 # Largest recording id the analysis accepts.
 MAX_RECORDING_ID = 72677
 
@@ -120,19 +123,19 @@ def read_note_csv(spark: SparkSession, path: str) -> DataFrame:
     ``source_file`` is the file's path. CSV files carry no line number, so
     ``line_no`` is null; jobs over CSV input treat every line as distinct.
     """
-    raw = (spark.read.schema(NOTE_CSV_SCHEMA)
-           .option("header", True).option("escape", '"')
-           .option("pathGlobFilter", "*.csv")
-           .option("recursiveFileLookup", True)
-           .csv(path))
-    return raw.select(F.col("_metadata.file_path").alias("source_file"),
-                      F.lit(None).cast("int").alias("line_no"),
-                      *NOTE_TEXT_FIELDS,
-                      F.col("_metadata.file_modification_time").alias("file_time"))
+    return file_lines(spark.read.schema(NOTE_CSV_SCHEMA).options(**NOTE_CSV_OPTIONS)
+                      .option("recursiveFileLookup", True).csv(path))
+
+
+def file_lines(scan: DataFrame) -> DataFrame:
+    """Raw lines of a scan of note CSV files with their file; empty text counts as null."""
+    return scan.select(F.col("_metadata.file_path").alias("source_file"), F.lit(None).cast("int").alias("line_no"),
+                       *[F.nullif(F.col(c), F.lit("")).alias(c) for c in NOTE_TEXT_FIELDS],
+                       F.col("_metadata.file_modification_time").alias("file_time"))
 
 
 def filter_id_range(df: DataFrame, lo: int, hi: int, id_col: str = "id") -> DataFrame:
-    """Rows whose recording id lies in [lo, hi]; on a scan it prunes files by id."""
+    """Rows whose recording id lies in [lo, hi], both inclusive."""
     return df.where(F.col(id_col).between(lo, hi))
 
 
