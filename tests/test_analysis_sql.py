@@ -31,6 +31,9 @@ CASES = [
     ("chord_transitions", sql.CHORD_TRANSITIONS_SQL),
     ("top_progressions", sql.TOP_PROGRESSIONS_SQL),
     ("instrument_usage", sql.INSTRUMENT_USAGE_SQL),
+    ("key_confidence", sql.KEY_CONFIDENCE_SQL),
+    ("measure_density", sql.MEASURE_DENSITY_SQL),
+    ("sounding_harmonies", sql.SOUNDING_HARMONIES_SQL),
     ("note_file_inventory", sql.NOTE_FILE_INVENTORY_SQL),
 ]
 

@@ -39,9 +39,14 @@ def ranked_classes() -> Column:
     return F.sort_array(pairs, asc=False)
 
 
-def tonic_class(ranked: Column) -> Column:
-    """Tonic of the surviving major scale, given the ranked classes."""
+def in_scale(pitch: Column, tonic: Column) -> Column:
+    """Whether the major scale on ``tonic`` holds a pitch class."""
     steps = F.array(*[F.lit(s) for s in MAJOR_SCALE_STEPS])
+    return F.array_contains(steps, F.pmod(pitch - tonic, F.lit(12)))
+
+
+def scale_scores(ranked: Column) -> Column:
+    """score * 16 + tonic for each of the 12 major scales, given the ranked classes."""
     positions = F.sequence(F.lit(0), F.lit(11))
 
     def scale_score(t):
@@ -49,11 +54,15 @@ def tonic_class(ranked: Column) -> Column:
         return F.aggregate(
             positions, F.lit(0).cast("bigint"),
             lambda acc, k: acc + F.when(
-                F.array_contains(steps, F.pmod(ranked[k]["pitch_class"] - t, F.lit(12))),
+                in_scale(ranked[k]["pitch_class"], t),
                 F.pow(F.lit(2), 11 - k).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
 
-    packed = F.transform(positions, lambda t: scale_score(t) * 16 + t)
-    return F.pmod(F.array_max(packed), F.lit(16)).cast("int")
+    return F.transform(positions, lambda t: scale_score(t) * 16 + t)
+
+
+def tonic_class(ranked: Column) -> Column:
+    """Tonic of the surviving major scale, given the ranked classes."""
+    return F.pmod(F.array_max(scale_scores(ranked)), F.lit(16)).cast("int")
 
 
 def key_label(tonic: Column) -> Column:
@@ -81,6 +90,27 @@ def detect_keys(notes: DataFrame) -> DataFrame:
     return keys_from_weights(recording_weights(notes))
 
 
+def key_confidence(notes: DataFrame) -> DataFrame:
+    """How clearly each recording's scale beat the runner-up, and which pitch class decided.
+
+    ``deciding_class`` is the best-ranked class that the winning scale has and
+    the runner-up lacks. ``deciding_share`` is its share of the sounding time; a
+    share near 0 marks a key decided by a class that hardly sounds.
+    """
+    total = sum((_w(p) for p in range(1, 12)), _w(0))
+    scored = (recording_weights(notes).withColumn("_ranked", ranked_classes())
+              .withColumn("_scores", F.sort_array(scale_scores(F.col("_ranked")), asc=False)))
+    tonic, second = (F.pmod(F.col("_scores")[i], F.lit(16)).cast("int") for i in (0, 1))
+    deciding = F.filter("_ranked", lambda x: in_scale(x["pitch_class"], F.col("_tonic"))
+                        & ~in_scale(x["pitch_class"], F.col("_second")))[0]
+    found = scored.withColumns({"_tonic": tonic, "_second": second}).withColumn("_deciding", deciding)
+    score = lambda i: F.shiftright(F.col("_scores")[i], 4)
+    return found.select("id", key_label(F.col("_tonic")).alias("song_key"), pitch_name(F.col("_tonic")).alias("tonic"),
+                        pitch_name(F.col("_second")).alias("runner_up"), (score(0) - score(1)).cast("int").alias("margin"),
+                        F.col("_deciding.pitch_class").alias("deciding_class"),
+                        F.when(total > 0, F.col("_deciding.weight") / total).alias("deciding_share"))
+
+
 def match_scales(notes: DataFrame) -> DataFrame:
     """The surviving major scale of each recording, before the minor test."""
     tonic = with_tonic(recording_weights(notes))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonal.functions.parsing import is_digits
 from tonal.functions.text import full_title
-from tonal.operators.sequences import find_progression, positioned_chords
+from tonal.operators.sequences import find_progression, global_positions, positioned_chords
 
 ALL = "*"
 RESULT_COLUMNS = ["id", "composition", "movement", "composer", "ensemble", "seconds", "song_key"]
@@ -141,22 +142,59 @@ def replay_search_log(requests: DataFrame, metadata: DataFrame, keys_table: Data
     return simple.unionByName(prog)
 
 
-def progression_hit_counts(texts: DataFrame, chords_table: DataFrame) -> DataFrame:
-    """(text, n): matches of each progression text in the chords table.
+def progression_runs(texts: DataFrame, placed_chords: DataFrame) -> DataFrame:
+    """(text, id, start): where each progression text occurs among chord rows placed by ``_gpos``.
 
-    All requested progressions are matched in one pass: each text becomes
-    (text, j, name_j) elements; a chord row joins the elements carrying its
-    name and votes for the run start ``position - j``; a run matches when
-    all k of its elements voted.
+    All texts are matched in one pass. Only rows with a progression's rarest
+    chord can be part of it, so they alone propose starts; the rows that would
+    have to follow are then looked up by position and name.
     """
     names = F.filter(F.split(F.col("text"), " "), lambda x: x != "")
-    elements = texts.select("text", F.size(names).alias("k"),
-                            F.posexplode(names).alias("j", "name"))
-    pos = positioned_chords(chords_table.select("id", "measure", "chord_value"))
-    votes = (pos.join(elements, pos["chord_value"] == elements["name"])
-             .select("text", "k", "id", (F.col("_gpos") - F.col("j")).alias("_start")))
-    runs = votes.groupBy("text", "k", "id", "_start").agg(F.count(F.lit(1)).alias("_v"))
-    matched = runs.where(F.col("_v") == F.col("k")).groupBy("text").agg(
-        F.count(F.lit(1)).alias("n"))
+    elements = texts.select("text", F.size(names).alias("k"), F.posexplode(names).alias("j", "chord_value"))
+    counts = placed_chords.groupBy("chord_value").agg(F.count("*").alias("n"))
+    rarest = (elements.join(counts, "chord_value", "left")
+              .groupBy("text").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "j", "chord_value")).alias("rare"))
+              .select("text", "rare.j", "rare.chord_value"))
+    starts = placed_chords.join(rarest, "chord_value").select("text", "id", (F.col("_gpos") - F.col("j")).alias("start"))
+    wanted = starts.join(elements, "text").withColumn("_gpos", F.col("start") + F.col("j"))
+    return (wanted.join(placed_chords.select("id", "_gpos", "chord_value"), ["id", "_gpos", "chord_value"])
+            .groupBy("text", "id", "start", "k").agg(F.count("*").alias("n")).where("n = k").select("text", "id", "start"))
+
+
+def progression_hit_counts(texts: DataFrame, chords_table: DataFrame) -> DataFrame:
+    """(text, n): matches of each progression text in the chords table."""
+    placed = positioned_chords(chords_table.select("id", "measure", "chord_value"))
+    matched = progression_runs(texts, placed).groupBy("text").agg(F.count("*").alias("n"))
     return texts.join(matched, "text", "left").select(
         "text", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def result_pages(requests: DataFrame, metadata: DataFrame, saved_keys: DataFrame, saved_chords: DataFrame) -> DataFrame:
+    """(search_kind, query_text, id, n_hits): what every searched text finds in the saved tables.
+
+    All texts are answered at once: the tables are counted by value and id, and
+    the texts pick their values. ``n_hits`` counts an id's rows, or its runs for
+    a chord progression. Composers and titles count if the id has a saved key.
+    """
+    texts = requests.select("search_kind", F.coalesce("query_text", F.lit("")).alias("query_text")).distinct()
+    keyed = metadata.join(saved_keys.select("id"), "id", "left_semi")
+    chords = saved_chords.where(F.col("id").isNotNull() & is_digits(F.col("measure")))
+    values = {"key": saved_keys.select("id", F.col("song_key").alias("query_text")),
+              "chord": chords.select("id", F.col("chord_value").alias("query_text")),
+              "composer": keyed.select("id", F.col("composer").alias("query_text")),
+              "title": keyed.select("id", full_title(F.col("composition"), F.col("movement")).alias("query_text"))}
+    counts = None
+    for kind, rows in values.items():
+        rows = rows.withColumn("search_kind", F.lit(kind))
+        counts = rows if counts is None else counts.unionByName(rows)
+    counts = counts.groupBy("search_kind", "query_text", "id").agg(F.count("*").alias("n_hits"))
+    every = counts.groupBy("search_kind", "id").agg(F.sum("n_hits").alias("n_hits")).withColumn("query_text", F.lit(ALL))
+    is_progression = (F.col("search_kind") == "chord") & F.col("query_text").contains(" ")
+    found = texts.where(~is_progression).join(counts.where(F.col("query_text") != ALL).unionByName(every),
+                                              ["search_kind", "query_text"])
+    order = F.col("measure").cast("decimal(38,0)")
+    placed = global_positions(chords, ["id", order, "chord_id"], "_gpos")
+    runs = progression_runs(texts.where(is_progression).select(F.col("query_text").alias("text")), placed)
+    of_runs = runs.groupBy(F.lit("chord").alias("search_kind"), F.col("text").alias("query_text"), "id").agg(
+        F.count("*").alias("n_hits"))
+    return found.select("search_kind", "query_text", "id", "n_hits").union(of_runs)

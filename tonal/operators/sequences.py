@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonal.operators.profiles import note_duration
 from tonal.session import checkpoint_root
 
 _OFFSET_BITS = 33  # monotonically_increasing_id keeps the row offset in the low 33 bits
@@ -169,3 +170,15 @@ def with_chord_list(keys: DataFrame, chords: DataFrame) -> DataFrame:
     empty = F.array().cast("array<struct<measure:int,chord_value:string,score:bigint>>")
     return (keys.join(lists, "id", "left")
             .select("id", "song_key", F.coalesce("chords", empty).alias("chords")))
+
+
+def measure_density(notes: DataFrame) -> DataFrame:
+    """Notes and sounding time of every measure, and how many empty ones lie before it."""
+    weighted = F.when(F.col("note_id").isNotNull() & note_duration().isNotNull(), 1)
+    measures = notes.where("measure is not null").groupBy("id", "measure").agg(
+        F.count("*").alias("n_notes"), F.count(weighted).alias("n_weighted"), F.sum(note_duration()).alias("total_duration"))
+    placed = global_positions(measures, ["id", "measure"], "_at")
+    before = placed.select("id", (F.col("_at") + 1).alias("_at"), F.col("measure").alias("_before"))
+    return placed.join(before, ["id", "_at"], "left").select(
+        "id", "measure", "n_notes", "n_weighted", "total_duration",
+        (F.col("measure") - F.coalesce("_before", F.lit(-1)) - 1).alias("n_empty_before"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
-from tonal.operators import neighbours, networks
+from tonal.operators import harmonies, neighbours, networks
 from tonal.operators import profiles
 from tonal.operators import sequences
 from tonal.plans.corpus import Corpus
@@ -157,3 +157,19 @@ def similar_recordings(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 def section_keys(spark: SparkSession, tables_dir: str, section_length: int = 16) -> DataFrame:
     """Key of every 16-measure section of each recording, to show modulations."""
     return key_ops.section_keys(Corpus(spark, tables_dir).weights_by_measure, section_length)
+
+
+def key_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How clearly each recording's key won, to flag keys decided by near-silent pitch classes."""
+    return key_ops.key_confidence(Corpus(spark, tables_dir).analysis_notes)
+
+
+def measure_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes and sounding time per measure, to find empty and overfull ones."""
+    return sequences.measure_density(Corpus(spark, tables_dir).analysis_notes)
+
+
+def sounding_harmonies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of time in which the same pitch classes sound, each with its chord name."""
+    notes = note_source.read_note_files(Corpus(spark, tables_dir).note_rows, fields=["start_time", "end_time", "note_id"])
+    return harmonies.sounding_harmonies(notes)

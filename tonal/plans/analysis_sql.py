@@ -357,3 +357,58 @@ reasons AS (
 )
 SELECT id, source_file, line_no, reason, note_id, measure, start_time, end_time FROM reasons
 """
+
+KEY_CONFIDENCE_SQL = f"""
+WITH RECURSIVE {TYPED_NOTES_CTE}, {PROFILE_CTE}, {KEY_CTE},
+scales AS (SELECT t.p AS t, c.p FROM classes t, classes c WHERE (c.p - t.p + 12) % 12 IN (0, 2, 4, 5, 7, 9, 11)),
+scores AS (
+  SELECT r.id, s.t, CAST(sum(power(2, 11 - r.rk)) AS INTEGER) AS score
+  FROM ranked r JOIN scales s ON s.p = r.p GROUP BY r.id, s.t
+),
+places AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC) AS place FROM scores),
+duel AS (
+  SELECT a.id, a.t AS winner, b.t AS second, a.score - b.score AS margin
+  FROM places a JOIN places b ON b.id = a.id AND a.place = 1 AND b.place = 2
+),
+deciding AS (
+  SELECT d.id, arg_min(r.p, r.rk) AS p, arg_min(r.w, r.rk) AS w
+  FROM duel d JOIN ranked r ON r.id = d.id
+  WHERE r.p IN (SELECT p FROM scales WHERE t = d.winner) AND r.p NOT IN (SELECT p FROM scales WHERE t = d.second)
+  GROUP BY d.id
+)
+SELECT d.id, k.song_key, a.name AS tonic, b.name AS runner_up, d.margin, x.p AS deciding_class,
+       CASE WHEN s.total > 0 THEN x.w / s.total END AS deciding_share
+FROM duel d JOIN keys k ON k.id = d.id JOIN names a ON a.p = d.winner JOIN names b ON b.p = d.second
+JOIN deciding x ON x.id = d.id JOIN (SELECT id, sum(w) AS total FROM profile GROUP BY id) s ON s.id = d.id
+"""
+
+MEASURE_DENSITY_SQL = f"""
+WITH {TYPED_NOTES_CTE}
+SELECT id, measure, count(*) AS n_notes,
+       count(*) FILTER (WHERE note_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL) AS n_weighted,
+       CAST(sum(end_time - start_time) AS BIGINT) AS total_duration,
+       measure - coalesce(lag(measure) OVER (PARTITION BY id ORDER BY measure), -1) - 1 AS n_empty_before
+FROM notes WHERE measure IS NOT NULL GROUP BY id, measure
+"""
+
+# The sounding set of every stretch between two neighbouring times, then equal neighbours joined.
+SOUNDING_HARMONIES_SQL = f"""
+WITH {TYPED_NOTES_CTE}, {VOCABULARY_CTE},
+chord_sets AS (SELECT chord_name, list(p ORDER BY p) AS pitches FROM chord_pitches GROUP BY chord_name),
+heard AS (SELECT DISTINCT id, start_time AS a, end_time AS b, note_id % 12 AS p FROM notes
+          WHERE note_id IS NOT NULL AND end_time > start_time),
+times AS (SELECT id, a AS t FROM heard UNION SELECT id, b FROM heard),
+pieces AS (SELECT id, t, lead(t) OVER (PARTITION BY id ORDER BY t) AS until FROM times),
+sets AS (
+  SELECT s.id, s.t, s.until, list(DISTINCT h.p ORDER BY h.p) FILTER (WHERE h.p IS NOT NULL) AS pitches
+  FROM pieces s LEFT JOIN heard h ON h.id = s.id AND h.a <= s.t AND h.b > s.t
+  WHERE s.until IS NOT NULL GROUP BY s.id, s.t, s.until
+),
+marked AS (SELECT *, CASE WHEN pitches IS DISTINCT FROM lag(pitches) OVER (PARTITION BY id ORDER BY t) THEN 1 ELSE 0 END AS new
+           FROM sets),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY t) AS n FROM marked)
+SELECT n.id, n.start_time, n.end_time, n.pitches AS pitch_classes, c.chord_name AS chord_value
+FROM (SELECT id, min(t) AS start_time, max(until) AS end_time, any_value(pitches) AS pitches FROM numbered
+      WHERE pitches IS NOT NULL GROUP BY id, n) n
+LEFT JOIN chord_sets c ON c.pitches = n.pitches
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonal.operators import insights, profiles
+from tonal.operators import insights, profiles, suggestions
 from tonal.plans.corpus import Corpus
 from tonal.sources import catalog as catalog_source
 from tonal.sources import notes as note_source
@@ -83,3 +83,15 @@ def recording_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = Corpus(spark, tables_dir)
     return insights.orphan_report(corpus.catalog, corpus.analysis_notes.select("id"))
+
+
+def suggest_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 'did you mean' for every searched text that matches nothing."""
+    corpus = Corpus(spark, tables_dir)
+    existing = suggestions.existing_texts(spark, corpus.catalog)
+    return suggestions.suggest_corrections(corpus.search_requests, existing)
+
+
+def related_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each searched text, the five others most often searched in the same session."""
+    return suggestions.related_searches(Corpus(spark, tables_dir).search_requests)

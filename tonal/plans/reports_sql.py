@@ -105,3 +105,62 @@ SELECT id, 'no_notes' AS problem FROM catalog WHERE id NOT IN (SELECT id FROM no
 UNION ALL
 SELECT DISTINCT id, 'no_catalog' AS problem FROM notes WHERE id NOT IN (SELECT id FROM catalog)
 """
+
+RELATED_SEARCHES_SQL = r"""
+WITH made AS (
+  SELECT DISTINCT session, search_kind AS k, trim(nfc_normalize(query_text), ' ') AS t FROM search_requests
+  WHERE trim(nfc_normalize(query_text), ' ') <> ''
+),
+pairs AS (
+  SELECT a.k, a.t, b.k AS ok, b.t AS ot, count(*) AS n FROM made a JOIN made b USING (session)
+  WHERE (a.k, a.t) <> (b.k, b.t) GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY k, t ORDER BY n DESC, ok, ot) AS place FROM pairs)
+SELECT k AS search_kind, t AS query_text, CAST(place AS INTEGER) AS rank, ok AS other_kind, ot AS other_text, n AS n_sessions
+FROM ranked WHERE place <= 5
+"""
+
+# Tables that a job writes; compared with the job in tests/test_written_reports.py.
+CATALOG_VERSIONS = f"""
+WITH stated AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, delivery ORDER BY line_no DESC) AS pick
+                 FROM catalog_rows WHERE id IS NOT NULL) WHERE pick = 1
+),
+marked AS (
+  SELECT *, row(composer, composition, movement, ensemble, source, transcriber, catalog_name, seconds) AS f FROM stated
+),
+changed AS (
+  SELECT * FROM (SELECT *, lag(f) OVER w IS NULL OR f IS DISTINCT FROM lag(f) OVER w AS is_new
+                 FROM marked WINDOW w AS (PARTITION BY id ORDER BY delivered_at, delivery)) WHERE is_new
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, delivered_at AS valid_from,
+       lead(delivered_at) OVER w AS valid_to, composer, composition, movement, ensemble, source, transcriber,
+       catalog_name, seconds
+FROM changed WINDOW w AS (PARTITION BY id ORDER BY delivered_at, delivery)
+"""
+
+SEARCH_PAGES = f"""
+WITH {CATALOG_CTE},
+texts AS (SELECT DISTINCT search_kind AS k, coalesce(query_text, '') AS t FROM search_requests),
+stored AS (
+  SELECT id, chord_value AS v, row_number() OVER (PARTITION BY id ORDER BY CAST(measure AS HUGEINT), chord_id) AS place
+  FROM saved_chords WHERE id IS NOT NULL AND regexp_full_match(measure, '[0-9]+')
+),
+vals AS (
+  SELECT 'key' AS k, song_key AS v, id FROM saved_keys UNION ALL SELECT 'chord', v, id FROM stored
+  UNION ALL SELECT 'composer', composer, id FROM catalog WHERE id IN (SELECT id FROM saved_keys)
+  UNION ALL SELECT 'title', composition || ' ' || movement, id FROM catalog WHERE id IN (SELECT id FROM saved_keys)
+),
+elements AS (
+  SELECT t, len(names) AS n, unnest(names) AS name, generate_subscripts(names, 1) AS j
+  FROM (SELECT t, list_filter(string_split(t, ' '), lambda x: x <> '') AS names FROM texts WHERE k = 'chord' AND contains(t, ' '))
+),
+runs AS (
+  SELECT e.t, s.id, s.place - e.j AS start FROM elements e JOIN stored s ON s.v = e.name
+  GROUP BY e.t, e.n, s.id, s.place - e.j HAVING count(*) = e.n
+)
+SELECT texts.k AS search_kind, t AS query_text, id, count(*) AS n_hits
+FROM texts JOIN vals ON vals.k = texts.k AND (t = '*' OR vals.v = t)
+WHERE NOT (texts.k = 'chord' AND contains(t, ' ')) GROUP BY ALL
+UNION ALL SELECT 'chord', t, id, count(*) FROM runs GROUP BY t, id
+"""

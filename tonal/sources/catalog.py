@@ -7,7 +7,7 @@ Text is kept exactly as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -97,3 +97,21 @@ def composer_name_variants(catalog_rows: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("n_rows"))
             .select("composer_key", "variants",
                     F.size("variants").cast("bigint").alias("n_variants"), "n_rows"))
+
+
+def catalog_versions(catalog_rows: DataFrame) -> DataFrame:
+    """(id, version, valid_from, valid_to, ...): every state of each recording's metadata.
+
+    Each delivery says what holds from ``delivered_at`` on; its last line for an
+    id counts. A delivery that changes nothing starts no version. The result
+    depends on the deliveries alone, not on the order in which they came in.
+    """
+    fields = F.struct(*CATALOG_FIELDS)
+    stated = (catalog_rows.where("id is not null").groupBy("id", "delivery")
+              .agg(F.max(F.struct("line_no", "delivered_at", fields.alias("fields"))).alias("row"))
+              .select("id", "delivery", "row.delivered_at", "row.fields"))
+    # After that, an id has at most one row for each delivery.
+    order = Window.partitionBy("id").orderBy("delivered_at", "delivery")
+    changed = stated.withColumn("is_new", ~F.col("fields").eqNullSafe(F.lag("fields").over(order))).where("is_new")
+    return changed.select("id", F.row_number().over(order).alias("version"), F.col("delivered_at").alias("valid_from"),
+                          F.lead("delivered_at").over(order).alias("valid_to"), "fields.*")
