@@ -5,6 +5,7 @@ columns whose names the operators use themselves.
 """
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -163,8 +164,25 @@ def test_languages_in_any_script_are_told_apart(spark):
                                  "doc_id long, text string, lang string")
     block = [t.encode() for t in texts.values()]
     assert languages.labelled(block, languages.trained_model(rows))[0].to_pylist() == list(texts)
-    assert languages.labelled(block, languages.trained_model(rows.where("lang = 'en'")))[0].to_pylist() == [
-        "en", "und", "und", "und"]
+    names, scores, _ = languages.labelled(block, languages.trained_model(rows.where("lang = 'en'")))
+    assert names.to_pylist() == ["en"] * 4 and [x > 0.5 for x in scores.to_pylist()] == [True, False, False, False]
+
+
+def test_language_path_equals_a_plain_search_over_all_paths():
+    rng = np.random.default_rng(3)
+    scores = rng.normal(0, 3, (12, 3)).astype(np.float32)
+    texts_at, found = np.array([0, 5, 5, 6, 12]), []
+    for a, b in zip(texts_at[:-1], texts_at[1:], strict=True):
+        paths = itertools.product(range(3), repeat=b - a)
+        switches = lambda path: sum(x != y for x, y in zip(path, path[1:]))
+        found += max(paths, key=lambda p: sum(scores[a + i, x] for i, x in enumerate(p)) - languages.SWITCH_PENALTY * switches(p))
+    assert languages.best_path(scores, texts_at).tolist() == found
+
+
+def test_hundreds_of_languages_keep_their_numbers():
+    scores = np.full((300, 300), -50, np.float32)
+    np.fill_diagonal(scores, 0)
+    assert languages.best_path(scores, np.arange(301)).tolist() == list(range(300))
 
 
 def test_disguised_insults_are_restored_and_scored(spark):
@@ -222,6 +240,33 @@ def test_page_text_leaves_out_what_stands_beside_the_article(spark):
     assert found == {0: f"High & dry {prose} More text. Lasting", 1: "", 2: ""}
 
 
+@pytest.mark.parametrize("count", [1, 3, 12, 200])
+@pytest.mark.parametrize("text", ["It rained.", "The river rose again last night, and the lower town woke to find its cellars full."])
+def test_articles_of_any_number_of_paragraphs_come_out_whole(count, text):
+    paragraphs, menu = f"<p>{text}</p>" * count, "<div><ul><li><a href='/a'>World</a></li><li><a href='/b'>Sport</a></li></ul></div>"
+    for before, after in (("<article>", "</article>"), ("<div><div>", "</div></div>"), ("<main><section>", "</section></main>")):
+        html = f"<body>{menu}{before}{paragraphs}{after}<footer>&copy; The Paper</footer></body>"
+        assert page_text.main_text(html, page_text.default_model()) == " ".join([text] * count)
+
+
+def test_marginals_equal_enumeration():
+    html = "<body><div class='post'><p>It rained.</p><div class='ad'>Buy now</div></div><section>Home<ul><li>x</li></ul></section></body>"
+    nodes, _ = page_text.parse(html)
+    model = page_text.default_model()
+    own = [sum(model.weights.get(f, 0.0) for f in x) for x in page_text.features(nodes)]
+    total, inside = 0.0, [0.0] * len(nodes)
+    for labels in itertools.product((0, 1), repeat=len(nodes) - 1):
+        labels, chance = (0, *labels), 1.0
+        for i, node in enumerate(nodes[1:], 1):
+            chance *= np.exp(own[i] * labels[i])
+            if node.parent:
+                likely = model.inside[labels[node.parent]]
+                chance *= likely if labels[i] else 1 - likely
+        total += chance
+        inside = [x + chance * y for x, y in zip(inside, labels, strict=True)]
+    assert page_text.marginals(nodes, model)[1:] == pytest.approx([x / total for x in inside[1:]])
+
+
 def test_unclosed_elements_leave_the_article_whole():
     prose = "The river rose again last night, and the town woke to find its cellars full. By noon it was dry."
     text = lambda html: page_text.main_text(html, page_text.default_model())

@@ -25,6 +25,7 @@ _INSIDE_TEXTS = [
     f"<h1>{_SHORT}</h1><p>{_PROSE}</p><p>{_SHORT}</p><ul><li>{_SHORT}</li><li>Dry cellars</li></ul><p>{_PROSE}</p>",
     f"<header><h1>High water</h1></header><section><h2>The night</h2><p>{_PROSE}</p></section><blockquote>{_SHORT}</blockquote>",
     f"<h1>{_SHORT}</h1><p>{_SHORT}</p>",
+    "<p>River levels on Monday</p>",
     f"<h2>High water</h2><div>{_PROSE}</div><table><tr><td>Monday</td><td>2.1 m</td></tr></table><pre>level = 2.1</pre>",
     f"<p>{_PROSE}</p><figure><figcaption>The old bridge on Monday.</figcaption></figure><ol><li>{_PROSE}</li></ol>",
 ]
@@ -43,4 +44,11 @@ def _page(number: int) -> str:
     return f"<body>{extra[0]}{_element(INSIDE[number % len(INSIDE)], text, 1)}{extra[2]}</body>"
 
 
-PAGES = [_page(number) for number in range(6 * len(BESIDE))]
+def _plain_page(number: int) -> str:
+    """An article of few or many paragraphs, long or short, in elements without telling names."""
+    text = "".join(f"<p>{(_PROSE, _SHORT)[(number + k * number) % 2]}</p>" for k in range((1, 2, 3, 5, 9, 40)[number % 6]))
+    beside = [f'<div data-main="0">{x}</div>' for x in (_LINKS, '<a href="/">Home</a>', "&copy; The Paper &middot; Contact")]
+    return f'<body>{beside[number % 3]}<div data-main="1"><div>{text}</div></div>{beside[(number + 1) % 3]}</body>'
+
+
+PAGES = [_page(number) for number in range(6 * len(BESIDE))] + [_plain_page(number) for number in range(2 * len(BESIDE))]

@@ -167,8 +167,9 @@ def best_path(scores: np.ndarray, texts_at: np.ndarray) -> np.ndarray:
     order = np.argsort(-length, kind="stable")
     begin, length = texts_at[:-1][order], length[order]
     active = len(length) - np.searchsorted(length[::-1], np.arange(length[0] if len(length) else 0), side="right")
-    came = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    kind = np.min_scalar_type(scores.shape[1])
+    came = np.zeros(scores.shape, kind)
+    own = np.arange(scores.shape[1], dtype=kind)
     total = np.zeros((len(length), scores.shape[1]), np.float32)
     for t, k in enumerate(active):
         now, at = total[:k], begin[:k] + t
@@ -178,7 +179,7 @@ def best_path(scores: np.ndarray, texts_at: np.ndarray) -> np.ndarray:
         came[at] = np.where(stay, own, best[:, None])
         total[:k] = np.where(stay, now, switched) + scores[at]
         total[:k] -= total[:k].max(axis=1, keepdims=True)
-    label = np.zeros(len(scores), np.uint8)
+    label = np.zeros(len(scores), kind)
     state = total.argmax(axis=1)
     for t in range(len(active) - 1, -1, -1):
         at = begin[:active[t]] + t
@@ -192,11 +193,11 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``spans`` lists the stretches of one language as (start, length, lang) in
     words. ``lang_pred`` is the language of most letters, the first in
-    alphabetical order if several tie, and ``score`` its share of them. A null
-    text and one without a letter get ``und``, a score of 0 and no spans; so
-    does one with most letters in scripts of no known language, and every
-    text if the model knows no language. ``docs`` needs ``doc_id``
-    and ``text``; other columns are ignored.
+    alphabetical order if several tie, and ``score`` its share of them. Letters in
+    scripts of no known language count against every language, so a text of
+    such letters gets a score near 0. A null text and one without a letter get
+    ``und``, a score of 0 and no spans; so does every text if the model knows no
+    language. ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -226,7 +227,7 @@ def labelled(block: list[bytes], model: LanguageModel) -> list[pa.Array]:
         a, b = words.texts[i], words.texts[i + 1]
         # Bytes alone can't tell all letters from symbols.
         strange = foreign[a:b].sum()
-        if not model.languages or 2 * strange > words.letters[a:b].sum() or not (text.isascii() and words.letters[a:b].any()
+        if not model.languages or not (text.isascii() and words.letters[a:b].any()
                                        or any(map(str.isalpha, text.decode("utf-8", "replace")))):
             names.append(UNKNOWN)
             shares.append(0.0)

@@ -44,6 +44,9 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 #: Elements that end an open paragraph.
 ENDS |= {tag: {"p"} for tag in BLOCKS - set(ENDS) - {"html", "body"}}
 SPACES = ("br", "hr", "img")
+#: Elements that hold a piece of their parent's text. An article may have any number of them, so unless they have names,
+#: they speak neither for nor against it; what they hold counts for the elements around them.
+PIECES = frozenset("dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 
 
 @dataclass
@@ -120,12 +123,20 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
 def features(nodes: list[Node]) -> list[list[str]]:
     """What speaks for or against each element: its names, and the amount, links and sentences of its text."""
     chars, linked = [x.chars for x in nodes], [x.linked for x in nodes]
+    ended = [x.chars if x.sentence else 0 for x in nodes]
     for i in range(len(nodes) - 1, 0, -1):
-        chars[nodes[i].parent] += chars[i]
-        linked[nodes[i].parent] += linked[i]
-    return [[f"tag {x.tag}{'' if x.parent else ' alone'}", *(f"name {n.removesuffix('s')}" for n in set(x.names)),
-             f"length {min(3, int(math.log(1 + n, 8)))}", f"links {round(3 * k / n) if n else 0}",
-             f"sentence {x.sentence}"] for x, n, k in zip(nodes, chars, linked, strict=True)]
+        for total in (chars, linked, ended):
+            total[nodes[i].parent] += total[i]
+    found = []
+    for x, n, k, s in zip(nodes, chars, linked, ended, strict=True):
+        own = [f"name {name.removesuffix('s')}" for name in set(x.names)]
+        if x.tag in ("div", "section") and not own:
+            own = [f"unnamed, links {round(3 * k / n) if n else 0}, sentences {round(2 * s / n) if n else 0}"]
+        if x.tag not in PIECES or x.parent <= 0:
+            own += [f"tag {x.tag}{'' if x.parent else ' alone'}", f"length {min(3, int(math.log(1 + n, 8)))}",
+                    f"links {round(3 * k / n) if n else 0}", f"sentences {round(2 * s / n) if n else 0}"]
+        found.append(own)
+    return found
 
 
 @dataclass(frozen=True)
@@ -137,16 +148,20 @@ class PageModel:
 
 
 def trained_model(pages: list[str]) -> PageModel:
-    """Count features and parent-child labels over labelled pages."""
+    """Count features and parent-child labels over labelled pages.
+
+    Features count where a label begins: what lies inside has it from its parent.
+    """
     seen, total, pairs = (Counter(), Counter()), [0, 0], Counter()
     for page in pages:
         nodes, _ = parse(page)
         for node, own in zip(nodes, features(nodes), strict=True):
             if node.label is not None:
-                label = int(node.label)
-                total[label] += 1
-                seen[label].update(own)
-                if (above := nodes[node.parent].label) is not None:
+                label, above = int(node.label), nodes[node.parent].label
+                if above != node.label:
+                    total[label] += 1
+                    seen[label].update(own)
+                if above is not None:
                     pairs[int(above), label] += 1
     share = lambda f, k: (seen[k][f] + 0.5) / (total[k] + 1)
     return PageModel({f: math.log(share(f, 1) / share(f, 0)) for f in seen[0] | seen[1]},
