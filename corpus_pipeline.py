@@ -18,6 +18,11 @@ from tonal.session import fresh_dir
 from tonal.sources.tables import read_table
 
 
+def unused_name(docs: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    return "new_" + "_".join(docs.columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in a known language and set ``lang`` to it.
 
@@ -25,8 +30,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     at least half of the letters. The model learns from the given labels.
     """
     found = languages.language_spans(docs, languages.trained_model(docs))
-    good = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= 0.5)).select("doc_id", "lang_pred")
-    return docs.join(good, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    new = unused_name(docs)
+    good = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= 0.5)).select(
+        "doc_id", F.col("lang_pred").alias(new))
+    return docs.join(good, "doc_id").withColumn("lang", F.col(new)).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,10 +54,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Documents that consist of such passages alone go.
     """
+    new = unused_name(docs)
     cut = (repeated_passages.without_repeats(docs, min_words=50).where("n_removed > 0")
-           .select("doc_id", F.col("kept_text").alias("_kept")))
-    text = F.coalesce("_kept", "text")
-    return (docs.join(cut, "doc_id", "left").where("_kept is null or _kept != ''")
+           .select("doc_id", F.col("kept_text").alias(new)))
+    text = F.coalesce(new, "text")
+    return (docs.join(cut, "doc_id", "left").where(F.col(new).isNull() | (F.col(new) != ""))
             .withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns))
 
 
