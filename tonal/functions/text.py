@@ -34,3 +34,8 @@ def full_title(composition: Column, movement: Column) -> Column:
 def search_text(text: Column) -> Column:
     """A logged search text as users meant it: NFC with outer spaces removed."""
     return F.trim(nfc(text))
+
+
+def text_words(text: Column) -> Column:
+    """The distinct words of a text: its longest runs of letters, marks and numbers, in NFC and lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(nfc(text)), F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1)))

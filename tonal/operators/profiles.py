@@ -101,3 +101,17 @@ def recording_spans(notes: DataFrame) -> DataFrame:
         F.min("start_time").alias("first_start"),
         F.max("end_time").alias("last_end"))
         .withColumn("span", F.col("last_end") - F.col("first_start")))
+
+
+def tempo_map(notes: DataFrame) -> DataFrame:
+    """(id, measure, measure_start, beat_length, n_notes): when each measure starts and how long its beats last.
+
+    A straight line of least squares is laid through the starts of a measure's
+    notes over their beats. Measures with notes on one beat alone have none.
+    """
+    beats = F.col("beat") - 1
+    used = notes.where("measure is not null and start_time is not null and beat is not null")
+    return (used.groupBy("id", "measure").agg(
+        F.regr_intercept("start_time", beats).alias("measure_start"), F.regr_slope("start_time", beats).alias("beat_length"),
+        F.count("*").alias("n_notes"), (F.min("beat") < F.max("beat")).alias("_has_length"))
+        .where("_has_length").drop("_has_length"))

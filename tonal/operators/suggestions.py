@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonal.functions.text import composer_key, full_title, search_text
+from tonal.functions.text import composer_key, full_title, search_text, text_words
 from tonal.functions.theory import PITCH_NAMES, chord_vocabulary
 from tonal.operators.ranking import top_k_per_group
 
@@ -125,3 +125,23 @@ def related_searches(requests: DataFrame, top: int = 5, busy: int = BUSY_SESSION
     return ranked.select(F.col("a.kind").alias("search_kind"), F.col("a.text").alias("query_text"), "rank",
                          F.col("b.kind").alias("other_kind"), F.col("b.text").alias("other_text"),
                          F.col("n").alias("n_sessions"))
+
+
+def search_by_words(texts: DataFrame, catalog: DataFrame, top: int = 10) -> DataFrame:
+    """(query_text, rank, id, score): the recordings that share the rarest words with each text.
+
+    A word weighs 1000 * ln(recordings / recordings with the word). Texts with
+    the same words are answered once. Words that all recordings have weigh
+    nothing and are left out of the join.
+    """
+    fields = [F.coalesce(c, F.lit("")) for c in ("composer", "composition", "movement", "catalog_name")]
+    held = catalog.select("id", F.explode(text_words(F.concat_ws(" ", *fields))).alias("word"))
+    share = F.count("*") / F.lit(catalog.count())
+    weights = held.groupBy("word").agg(F.round(-1000 * F.log(share)).cast("bigint").alias("weight")).where("weight > 0")
+    asked = texts.where("query_text is not null").select("query_text").distinct().withColumn(
+        "words", F.array_sort(text_words(F.col("query_text"))))
+    sets = asked.select("words").distinct()
+    scores = (sets.select("words", F.explode("words").alias("word")).join(weights, "word").join(held, "word")
+              .groupBy("words", "id").agg(F.sum("weight").alias("score")))
+    best = top_k_per_group(scores, ["words"], [F.col("score").desc(), F.col("id")], top)
+    return asked.join(best, "words").select("query_text", "rank", "id", "score")

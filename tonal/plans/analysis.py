@@ -173,3 +173,9 @@ def sounding_harmonies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stretches of time in which the same pitch classes sound, each with its chord name."""
     notes = note_source.read_note_files(Corpus(spark, tables_dir).note_rows, fields=["start_time", "end_time", "note_id"])
     return harmonies.sounding_harmonies(notes)
+
+
+def tempo_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start and beat length of every measure, to line up score and audio."""
+    notes = note_source.read_note_files(Corpus(spark, tables_dir).note_rows, fields=["start_time", "measure", "beat"])
+    return profiles.tempo_map(notes)

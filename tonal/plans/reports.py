@@ -95,3 +95,9 @@ def suggest_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each searched text, the five others most often searched in the same session."""
     return suggestions.related_searches(Corpus(spark, tables_dir).search_requests)
+
+
+def search_by_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best recordings for every logged composer and title search, by the words they share."""
+    corpus = Corpus(spark, tables_dir)
+    return suggestions.search_by_words(corpus.search_requests.where("search_kind in ('composer', 'title')"), corpus.catalog)

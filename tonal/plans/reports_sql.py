@@ -164,3 +164,22 @@ FROM texts JOIN vals ON vals.k = texts.k AND (t = '*' OR vals.v = t)
 WHERE NOT (texts.k = 'chord' AND contains(t, ' ')) GROUP BY ALL
 UNION ALL SELECT 'chord', t, id, count(*) FROM runs GROUP BY t, id
 """
+
+_WORDS = r"list_distinct(regexp_extract_all(lower(nfc_normalize({})), '[\p{{L}}\p{{M}}\p{{N}}]+'))"
+
+SEARCH_BY_WORDS_SQL = f"""
+WITH {CATALOG_CTE},
+held AS (SELECT id, unnest({_WORDS.format("concat_ws(' ', composer, composition, movement, catalog_name)")}) AS word FROM catalog),
+weights AS (
+  SELECT word, CAST(round(1000 * ln((SELECT count(*) FROM catalog) / count(*))) AS BIGINT) AS weight FROM held GROUP BY word
+),
+asked AS (
+  SELECT t, unnest({_WORDS.format('t')}) AS word
+  FROM (SELECT DISTINCT query_text AS t FROM search_requests WHERE search_kind IN ('composer', 'title') AND query_text IS NOT NULL)
+),
+scores AS (
+  SELECT t, id, sum(weight) AS score FROM asked JOIN weights USING (word) JOIN held USING (word) GROUP BY t, id HAVING sum(weight) > 0
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY t ORDER BY score DESC, id) AS place FROM scores)
+SELECT t AS query_text, CAST(place AS INTEGER) AS rank, id, CAST(score AS BIGINT) AS score FROM ranked WHERE place <= 10
+"""
