@@ -124,6 +124,32 @@ def test_fingerprints_measure_shared_paragraphs(spark, docs):
     assert rows[0]["fingerprint"] == rows[4]["fingerprint"]
 
 
+def test_lookup_tables_give_back_every_differing_digest(spark):
+    rng = random.Random(3)
+    digest = lambda: rng.randint(-2**63, 2**63 - 1)
+    rows = []
+    for i, (both, a, b) in enumerate([(0, 0, 0), (5, 0, 0), (0, 1, 0), (9, 1, 1), (0, 40, 2), (300, 3, 5), (20, 900, 700)]
+                                     + [(2, 3, 3)] * 150):
+        shared = [digest() for _ in range(both)]
+        rows.append((i, shared + [digest() for _ in range(a)], [digest() for _ in range(b)] + shared))
+    pairs = spark.createDataFrame(rows, "nr int, a array<long>, b array<long>")
+    found = {r["nr"]: r for r in fingerprints.differences(pairs, ["nr"], each=True).collect()}
+    counts = {r["nr"]: r["n_different"] for r in fingerprints.differences(pairs, ["nr"]).collect()}
+    for i, a, b in rows:
+        only_a, only_b = set(a) - set(b), set(b) - set(a)
+        assert counts.get(i, 0) == len(only_a) + len(only_b)
+        if only_a or only_b:
+            assert set(found[i]["only_a"]) == only_a and set(found[i]["only_b"]) == only_b
+
+
+def test_repeated_rows_have_fingerprints_of_their_own(spark):
+    rows = [(1, "One line.\nAnother line.", "x"), (1, "One line.\nAnother line.", "x"), (None, "A text.", "y"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, block string")
+    found = fingerprints.revision_fingerprints(docs).collect()
+    assert sorted(r["n_chars"] for r in found) == [0, 7, 23, 23]
+    assert len({r["fingerprint"] for r in found if r["doc_id"] == 1}) == 1
+
+
 def test_half_kept_texts_are_alike_in_any_script(spark):
     rng = random.Random(11)
     letters = ["abdeilmnorstu", "абвгдеиклмнорст", "აბგდევზთიკლმნ", "अआइकखगचजटतनपमरल"]

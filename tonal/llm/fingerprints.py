@@ -1,59 +1,62 @@
 """Fingerprints that tell how much of a document changed between versions.
 
 A document is a set of paragraphs, each known by a 64-bit digest. Its
-fingerprint is an invertible Bloom lookup table: every digest is added to
-three cells, and a cell holds the number and the exclusive or of its digests.
-The tables of two versions subtract cell by cell. What both hold cancels out,
-and the rest is recovered by peeling: a cell with a single digest gives it
-away, and taking that digest out of its other cells exposes more.
-
-Peeling needs enough cells for the difference. So digests are dealt into
-tables by hash, more of them for longer texts, and if any table can't be
-peeled, more again. All steps are DataFrame functions.
+fingerprint is an invertible Bloom lookup table: every digest is added to one
+cell in each of three rows, and a cell holds the number and the exclusive or
+of its digests. The tables of two versions subtract cell by cell. What both
+hold cancels out, and the rest is recovered by peeling: a cell with a single
+digest gives it away, and taking that digest out of its other cells exposes
+more.
+
+Cells are rows of a DataFrame, so tables are built, subtracted and peeled by
+hash aggregates over all documents at once. Each table has room for all
+digests of both versions. The few that can't be peeled are built again, larger
+and with other places for their digests, until none is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonal.llm.frames import saved_in_place
 from tonal.operators.sequences import global_positions
 from tonal.sources.tables import read_table
 
 #: Paragraphs end with their line, and with every sentence.
-PARAGRAPH_END = r"\n|(?<=[.!?\u2026\u061F\u06D4\u0964\u1362]) |(?<=[\u3002\uFF01\uFF1F])"
+PARAGRAPH_END = r"[\n ](?:(?<=\n)|(?<=[.!?\u2026\u061F\u06D4\u0964\u1362] ))"
+WIDE_STOPS = "\u3002\uFF01\uFF1F"
 #: Those of so many characters are cut further, after words that a hash picks: one in WORDS_A_CUT.
 LONG_PARAGRAPH = 100
 WORDS_A_CUT = 8
 #: Scripts without spaces between words are taken character by character.
 WORD_END = r"(?<= )|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}])"
-ROW_CELLS = 12
+#: Only texts with such characters can hold those scripts.
+MAYBE_UNSPACED = r"[^\x00-\u0DFF\u2000-\u206F]"
 ROWS = 3
-#: Digests of both versions that share one table, on average.
-TABLE_DIGESTS = 8
-PEELING_STEPS = 7
-#: How many times the number of tables grows before digests are compared one by one.
-RETRIES = 3
-BLOCK_DOCUMENTS = 1000
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row."""
-    return F.transform(F.array(value), body)[0]
+#: Cells in each row of a published fingerprint.
+ROW_CELLS = 12
+#: Steps that leave next to no table of the usual size unpeeled. Each one empties single cells of one row.
+PEELING_STEPS = 9
+BLOCK_DOCUMENTS = 100
 
 
 def paragraphs(text: Column) -> Column:
     """The paragraphs of a text. Where one ends depends only on the words there, so an edit leaves the others as they are."""
+    def marked(word: Column, space: str = "") -> Column:
+        picked = F.pmod(F.xxhash64(F.concat(word, F.lit(space))), F.lit(WORDS_A_CUT)) == 0
+        return F.when(picked, F.concat(word, F.lit("\n"))).otherwise(word)
+
     def cut(long: Column) -> Column:
-        words = F.transform(F.split(long, WORD_END), lambda word: F.when(
-            F.pmod(F.xxhash64(word), F.lit(WORDS_A_CUT)) == 0, F.concat(word, F.lit("\n"))).otherwise(word))
-        return F.split(F.array_join(words, ""), "\n")
+        unspaced = (F.octet_length(long) > F.length(long)) & long.rlike(MAYBE_UNSPACED)
+        return F.split(F.when(unspaced, F.array_join(F.transform(F.split(long, WORD_END), lambda w: marked(w)), ""))
+                       .otherwise(F.array_join(F.transform(F.split(long, " "), lambda w: marked(w, " ")), " ")), "\n")
 
+    for stop in WIDE_STOPS:
+        text = F.replace(text, F.lit(stop), F.lit(stop + "\n"))
     found = F.transform(F.split(text, PARAGRAPH_END),
                         lambda x: F.when(F.length(x) >= LONG_PARAGRAPH, cut(x)).otherwise(F.array(x)))
-    return F.filter(F.flatten(found), lambda x: F.trim(x) != "")
+    return F.filter(F.transform(F.flatten(found), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -61,122 +64,161 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs(text), lambda x: F.xxhash64(x)))
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether a digest belongs to a cell; each row of cells reads other bits of it."""
-    return F.pmod(F.call_function("shiftright", digest, F.floor(cell / ROW_CELLS).cast("int") * 13 + 7),
-                  F.lit(ROW_CELLS)) == F.pmod(cell, F.lit(ROW_CELLS))
-
-
-def _changed(cell: Column, digest: Column, by: Column) -> Column:
-    return F.struct((cell["n"] + by).alias("n"), cell["digest"].bitwiseXOR(digest).alias("digest"),
-                    cell["proof"].bitwiseXOR(F.xxhash64(digest)).alias("proof"))
-
-
-def lookup_table(digests: Column) -> Column:
-    """Cells (n, digest, proof) of an array of digests."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("proof"))
-    return F.transform(F.sequence(F.lit(0), F.lit(ROWS * ROW_CELLS - 1)), lambda cell: F.aggregate(
-        F.filter(digests, lambda d: _in_cell(d, cell)), empty, lambda sum_, d: _changed(sum_, d, F.lit(1))))
-
-
-def subtracted(a: Column, b: Column) -> Column:
-    """The cells of one table less those of another."""
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["digest"].bitwiseXOR(y["digest"]).alias("digest"),
-        x["proof"].bitwiseXOR(y["proof"]).alias("proof")))
+def _place(digest: Column, row: Column, attempt: int, width: Column) -> Column:
+    """The cell of a digest in one row of a table: its number there times four, plus the row."""
+    return F.pmod(F.xxhash64(digest, row, F.lit(attempt)), width) * 4 + row
 
 
-def peeled(cells: Column) -> Column:
-    """The number of digests in subtracted cells, or null if some can't be told apart."""
+def _row(place: Column) -> Column:
+    return place.bitwiseAND(F.lit(3))
 
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["digest"]) == c["proof"]))
-        return let(F.array_distinct(single), lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], lambda cell, i: F.aggregate(
-                F.filter(found, lambda x: _in_cell(x["digest"], i)), cell,
-                lambda rest, x: _changed(rest, x["digest"], -x["n"]))).alias("cells"),
-            (state["found"] + F.size(found)).alias("found"))))
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_STEPS)), start, step, lambda end: F.when(
-        ~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0)), end["found"]))
+def _summed(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per cell, from any number of additions to it."""
+    return cells.groupBy(*keys, "place").agg(
+        F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("proof").alias("proof"))
 
 
-def dealt(digests: Column, parts: Column) -> Column:
-    """The digests in ``parts`` times ``parts`` arrays, by hash, in two steps so that long texts stay cheap."""
-    def split(values: Column, shift: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), parts - 1), lambda part: F.filter(
-            values, lambda d: F.pmod(F.shiftright(d, shift), parts) == part))
+def lookup_cells(digests: DataFrame, keys: list[str], attempt: int = 0) -> DataFrame:
+    """The cells (keys, place, n, digest, proof) of one lookup table per key.
 
-    return F.flatten(F.transform(split(digests, 45), lambda some: split(some, 54)))
-
-
-def differing_digests(a: Column, b: Column) -> Column:
-    """How many digests only one of two arrays holds, recovered from their lookup tables."""
-    parts = F.ceil(F.sqrt((F.size(a) + F.size(b)) / F.lit(TABLE_DIGESTS)))
-
-    def attempt(times: int) -> Column:
-        count = F.greatest(parts * times, F.lit(1)).cast("int") + (times > 1) * 1
-        found = F.zip_with(dealt(a, count), dealt(b, count),
-                           lambda x, y: F.when((F.size(x) == 0) & (F.size(y) == 0), 0)
-                           .otherwise(peeled(subtracted(lookup_table(x), lookup_table(y)))))
-        return F.aggregate(found, F.lit(0), lambda total, n: total + n)
-
-    return F.coalesce(*(attempt(1 << k) for k in range(RETRIES + 1)),
-                      F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Shared digests over all digests of two arrays: 1 for equal sets, 0 for disjoint ones."""
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, 1.0).otherwise(let(differing_digests(a, b), lambda d: (both - d) / (both + d)))
-
-
-def fingerprint(digests: Column) -> Column:
-    """The lookup table of some digests as text: number and digests of each cell in hexadecimal."""
-    return F.array_join(F.transform(lookup_table(digests), lambda c: F.when(c["n"] == 0, "").otherwise(
-        F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["digest"])))), ",")
+    ``digests`` has the keys, the ``width`` of the table's rows, a ``digest``
+    and ``n``: 1 to add it, -1 to subtract it.
+    """
+    rows = F.explode(F.array(*(F.lit(r) for r in range(ROWS)))).alias("row")
+    return _summed(digests.select("*", F.xxhash64("digest").alias("proof"), rows)
+                   .withColumn("place", _place(F.col("digest"), F.col("row"), attempt, F.col("width"))), keys)
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): each text with that of the next doc_id; the last one gets the first.
+def peeled(cells: DataFrame, keys: list[str], attempt: int, each: bool) -> DataFrame:
+    """Subtracted cells after PEELING_STEPS. ``keys`` must hold ``width``.
 
-    Documents are dealt into blocks of neighbouring ids. The first document
-    of each block is also sent to the block before it, so texts move once.
+    Digests taken out are in row ROWS: one by one with ``each``, in ``digest``,
+    with ``n`` telling which version held them, or else only their number. A
+    table has been peeled if nothing is left in its other rows.
+    """
+    filled = (F.col("n") != 0) | (F.col("digest") != 0)
+    for step in range(PEELING_STEPS):
+        # In one row a digest has one cell, so no step takes it out twice.
+        single = ((_row(F.col("place")) == step % ROWS) & (F.abs("n") == 1) & (F.xxhash64("digest") == F.col("proof")))
+        others = [F.lit(r) for r in range(ROWS + 1) if r != step % ROWS]
+        to = F.explode(F.when(single, F.array(*others)).otherwise(F.array(F.lit(-1)))).alias("to")
+        out = F.col("to") == ROWS
+        # Places of single digests are kept apart by the digest itself.
+        found = F.shiftleft("digest", 2).bitwiseOR(F.lit(ROWS)) if each else F.lit(ROWS).cast("long")
+        kept = lambda name: F.col(name) if each else F.when(out, F.lit(0)).otherwise(F.col(name))
+        cells = _summed(cells.where(filled).select("*", to).select(
+            *keys, F.when(out, found).when(F.col("to") < 0, F.col("place"))
+            .otherwise(_place(F.col("digest"), F.col("to"), attempt, F.col("width"))).alias("place"),
+            F.when(out, F.col("n") if each else F.abs("n")).when(F.col("to") < 0, F.col("n")).otherwise(-F.col("n")).alias("n"),
+            kept("digest").alias("digest"), kept("proof").alias("proof")), keys)
+    return cells.where(filled)
+
+
+def differences(pairs: DataFrame, keys: list[str], each: bool = False) -> DataFrame:
+    """What only one of two sets of digests holds, recovered from their lookup tables.
+
+    ``pairs`` has unique, non-null keys and the arrays ``a`` and ``b`` of
+    distinct digests, and is read again for tables that have to grow. Returns
+    the keys and ``n_different``; with ``each`` also the arrays ``only_a`` and
+    ``only_b``. Pairs of equal sets have no row.
+    """
+    done, attempt, rest = None, 0, pairs
+    while True:
+        room = ((F.size("a") + F.size("b")) * (1 << attempt) + 2).cast("long")
+        held = rest.select(*keys, room.alias("width"), F.size("a").alias("size"), F.posexplode(F.concat("a", "b")))
+        digests = held.select(*keys, "width", F.col("col").alias("digest"),
+                              F.when(F.col("pos") < F.col("size"), 1).otherwise(-1).cast("long").alias("n"))
+        wide = [*keys, "width"]
+        left = peeled(lookup_cells(digests, wide, attempt), wide, attempt, each)
+        out = _row(F.col("place")) == ROWS
+        sides = [F.collect_list(F.when(out & (F.col("n") == n), F.col("digest"))).alias(name)
+                 for name, n in (("only_a", 1), ("only_b", -1))] if each else []
+        found = saved_in_place(left.groupBy(*keys).agg(
+            F.sum(F.when(out, F.abs("n")).otherwise(0)).alias("n_different"), *sides, F.max(~out).alias("_stuck")))
+        whole = found.where("not _stuck").drop("_stuck")
+        done = whole if done is None else done.unionByName(whole)
+        stuck = found.where("_stuck").select(*keys)
+        if stuck.isEmpty():
+            return done
+        rest, attempt = pairs.join(stuck, keys, "left_semi"), attempt + 1
+
+
+def fingerprints(docs: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """The keys and, under the same names, the lookup tables of some arrays of digests as text.
+
+    The cells are given row by row, each by nine bytes: the number of its
+    digests modulo 256 and their exclusive or. A row of ``docs`` without any
+    digest has none.
+    """
+    size = ROWS * ROW_CELLS
+    each = docs.select(*keys, F.explode(F.array(*(F.struct(F.lit(i).alias("version"), F.col(name).alias("digests"))
+                                                  for i, name in enumerate(names)))).alias("x"))
+    held = each.select(*keys, "x.version", F.explode("x.digests").alias("digest")).select(
+        "*", F.lit(ROW_CELLS).alias("width"), F.lit(1).cast("long").alias("n"))
+    at = (F.col("version") * size + _row(F.col("place")) * ROW_CELLS + F.shiftright("place", 2)).cast("int")
+    value = F.concat(F.lpad(F.hex(F.pmod("n", F.lit(256))), 2, "0"), F.lpad(F.hex("digest"), 16, "0"))
+    cells = lookup_cells(held, [*keys, "version"]).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(at, value))).alias("cells"))
+    return cells.select(*keys, *(F.base64(F.unhex(F.array_join(F.transform(
+        F.sequence(F.lit(i * size), F.lit(i * size + size - 1)),
+        lambda at: F.coalesce(F.col("cells")[at], F.lit("0" * 18))), ""))).alias(name) for i, name in enumerate(names)))
+
+
+def with_next_digests(docs: DataFrame) -> DataFrame:
+    """(block, nr, doc_id, text, own, next_text, next): each text and that of the next doc_id, with their digests.
+
+    The last text is followed by the first. Documents are dealt into blocks
+    of neighbouring ids, so texts move once; only the first one of each block
+    is also sent to the block before it.
     """
-    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                         F.floor(F.col("doc_id") / BLOCK_DOCUMENTS).alias("block"))
-    heads = global_positions(placed.groupBy("block").agg(F.min("doc_id").alias("doc_id")), ["block"], "place")
-    heads = heads.select("block", "doc_id", "place")
-    count = heads.agg(F.count("*")).first()[0]
-    before = (heads.select("doc_id", F.pmod(F.col("place") - 1, F.lit(max(count, 1))).alias("place"))
-              .join(heads.select("place", F.col("block").alias("also")), "place").select("doc_id", "also"))
-    sent = placed.join(before, "doc_id", "left").select("doc_id", "text", F.explode(F.filter(F.array(
-        F.struct(F.lit(False).alias("extra"), F.col("block")), F.struct(F.lit(True).alias("extra"), F.col("also").alias("block"))),
-        lambda x: x["block"].isNotNull())).alias("to")).select("doc_id", "text", "to.*")
-    order = Window.partitionBy("block").orderBy("extra", "doc_id")
-    return sent.withColumn("next_text", F.lead("text").over(order)).where("not extra").drop("extra", "block")
+    block = F.coalesce(F.floor(F.col("doc_id") / BLOCK_DOCUMENTS), F.lit(-(1 << 62)))
+    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), block.alias("block"))
+    places = global_positions(placed.select("block").distinct(), ["block"], "place").select("block", "place")
+    count = places.count()
+    before = places.join(places.select((F.pmod(F.col("place") + 1, F.lit(max(count, 1)))).alias("place"),
+                                       F.col("block").alias("before")), "place").select("block", "before")
+    order = Window.partitionBy("block").orderBy("doc_id", F.xxhash64("text"))
+    rows = placed.withColumn("next_text", F.lead("text").over(order)).withColumn("nr", F.row_number().over(order))
+    firsts = rows.where("nr = 1").join(before, "block").select("before", F.col("text").alias("first_text"))
+    rows = rows.withColumn("own", paragraph_digests(F.col("text"))).withColumn("next", F.lead("own").over(order))
+    joined = rows.join(firsts, (F.col("block") == F.col("before")) & F.col("next_text").isNull(), "left")
+    return joined.select("block", "nr", "doc_id", "text", "own", F.coalesce("next_text", "first_text").alias("next_text"),
+                         F.coalesce("next", paragraph_digests(F.col("first_text"))).alias("next"))
 
 
 def revision_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of an edited one, and how alike they are.
 
     The edited text has the last half of its characters replaced by the first
-    as many of the next document. ``docs`` needs ``doc_id`` (unique) and
-    ``text``; other columns are ignored. Null texts count as empty. Equal
-    texts have equal fingerprints; two texts without a paragraph have a
-    likeness of 1. An empty table returns no rows.
+    as many of the next document. ``docs`` needs ``doc_id`` and ``text``; other
+    columns are ignored. Null texts count as empty, and repeated rows are taken
+    one by one. Equal texts have equal fingerprints; that of a text without a
+    paragraph is empty, and two such texts have a likeness of 1. An empty table
+    returns no rows.
     """
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    row = F.struct(F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-                   paragraph_digests(F.col("text")).alias("own"), paragraph_digests(edited).alias("edited"),
-                   paragraph_digests(F.col("next_text")).alias("next"))
-    return with_next_text(docs).select("doc_id", let(row, lambda x: F.struct(
-        x["n_chars"].alias("n_chars"), x["edited_sha256"].alias("edited_sha256"),
-        fingerprint(x["own"]).alias("fingerprint"), fingerprint(x["edited"]).alias("edited_fingerprint"),
-        likeness(x["own"], x["edited"]).alias("near_edited"), likeness(x["own"], x["next"]).alias("near_next"))).alias("x")
-                                       ).select("doc_id", "x.*")
+    keys = ["block", "nr"]
+    rows = saved_in_place(with_next_digests(docs).select(
+        *keys, "doc_id", F.length("text").cast("long").alias("n_chars"),
+        F.sha2(edited, 256).alias("edited_sha256"), "own", paragraph_digests(edited).alias("edited"), "next"))
+    pair = lambda i, other: F.struct(F.lit(i).alias("other"), F.col("own").alias("a"), F.col(other).alias("b"))
+    different = differences(rows.select(*keys, F.explode(F.array(pair(0, "edited"), pair(1, "next"))).alias("x"))
+                            .select(*keys, "x.*"), [*keys, "other"])
+    count = lambda i, other: F.sum(F.when(F.col("other") == i, F.col("n_different"))).alias(f"{other}_different")
+    tables = fingerprints(rows, keys, ["own", "edited"]).toDF(*keys, "fingerprint", "edited_fingerprint")
+
+    def likeness(other: str) -> Column:
+        both, found = F.col("n_own") + F.col(f"n_{other}"), F.coalesce(f"{other}_different", F.lit(0))
+        return F.when(both == 0, 1.0).otherwise((both - found) / (both + found)).alias(f"near_{other}")
+
+    sizes = (F.size(name).alias(f"n_{name}") for name in ("own", "edited", "next"))
+    return (rows.select(*keys, "doc_id", "n_chars", "edited_sha256", *sizes)
+            .join(different.groupBy(*keys).agg(count(0, "edited"), count(1, "next")), keys, "left").join(tables, keys, "left")
+            .select("doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
+                    F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"),
+                    likeness("edited"), likeness("next")))
 
 
 def document_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,21 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved_in_place(df: DataFrame) -> DataFrame:
+    """Save the rows, and let later steps know by which columns they are dealt out.
+
+    Grouping or joining them by these columns then moves no row. An adaptive
+    plan doesn't pass this on, so the rows are written by a fixed one.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return saved(df.select("*"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+
+
 def texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Only the id and the text of each row, ready for Python functions."""
     ship_library(df.sparkSession)
