@@ -17,16 +17,20 @@ def saved(df: DataFrame) -> DataFrame:
 def saved_in_place(df: DataFrame) -> DataFrame:
     """Save the rows, and let later steps know by which columns they are dealt out.
 
-    Grouping or joining them by these columns then moves no row. An adaptive
-    plan doesn't pass this on, so the rows are written by a fixed one.
+    Grouping them by these and more columns then moves no row, and a join in a
+    later call of this function moves the other side only. An adaptive plan
+    doesn't pass this on, so the rows are written by a fixed one.
     """
     conf = df.sparkSession.conf
-    before = conf.get("spark.sql.adaptive.enabled")
-    conf.set("spark.sql.adaptive.enabled", "false")
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    before = {name: conf.get(name) for name in fixed}
     try:
+        for name, value in fixed.items():
+            conf.set(name, value)
         return saved(df.select("*"))
     finally:
-        conf.set("spark.sql.adaptive.enabled", before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
