@@ -68,6 +68,14 @@ def test_alignment_equals_a_plain_loop(spark):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected(rows), key=repr)
 
 
+def test_texts_that_end_in_a_space_or_hold_no_new_word(spark):
+    rows = [(0, "one word "), (1, "a "), (2, "line\n "), (3, "two  "), (4, " "), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    for part in (rows, rows[5:]):
+        found = token_alignments(docs.where(f"doc_id >= {part[0][0]}"), default_vocabulary(), default_piece_model())
+        assert sorted(map(tuple, found.collect())) == sorted(expected(part))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignments(docs, default_vocabulary(), default_piece_model()).collect() == []

@@ -43,8 +43,9 @@ LARGE_GROUP = 4096
 #: Texts are encoded by word. Words are remembered until they have more characters than this together.
 MOST_CHARS = 1 << 23
 _SPACE = r"\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: No token of either kind reaches over such a place.
-_WORD_START = re.compile(f"(?<=[^{_SPACE}])(?= )")
+#: No token of either kind reaches over such a place. A space that ends a text stays with the word before it,
+#: since B encodes an empty string as nothing.
+_WORD_START = re.compile(f"(?<=[^{_SPACE}])(?= .)", re.DOTALL)
 _JOINED = re.compile(f"[^{_SPACE}▁]▁")
 
 
@@ -95,8 +96,8 @@ class TwoTokenizers:
         b = self.b.encode([x[1:] for x in words], num_threads=1)
         self.a_store.add([self.a.encode_ordinary(x) for x in words])
         self.b_store.add(b)
-        self.same = np.append(self.same, [b"".join(map(self.b_bytes.__getitem__, ids)) == x.encode()
-                                          for ids, x in zip(b, words, strict=True)])
+        same = [b"".join(map(self.b_bytes.__getitem__, ids)) == x.encode() for ids, x in zip(b, words, strict=True)]
+        self.same = np.append(self.same, np.array(same, bool))
 
     def encode(self, block: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All A ids, how many each text has, and the same for B; texts that B changes have none."""
