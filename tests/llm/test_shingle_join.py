@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from tonal.llm import near_duplicates, shingle_join
 from tonal.llm.shingle_join import linked_documents, set_signatures, size_band
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,5 +71,18 @@ def test_least_similar_sets_share_a_signature(n):
         assert names[0] & names[1]
 
 
+@pytest.mark.parametrize("make, column, of", [(near_duplicates.sketches, "sketch", near_duplicates),
+                                              (shingle_join.feature_sets, "features", shingle_join)])
+def test_groups_do_not_grow_together_over_shared_passages(spark, make, column, of):
+    passages = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(41)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:])] + [f"{passages[0]} {passages[1]} end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = make(docs, 3).select("doc_id", "n_shingles", column)
+    groups = dict(map(tuple, of.candidate_groups(sets, 90).collect()))
+    assert groups[0] == groups[40] == 0
+    # Sketches may take a few neighbours for similar, but never the whole chain.
+    assert max(Counter(groups.values()).values()) <= 4
+
+
 def test_empty_table(spark):
     assert linked_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -10,8 +10,9 @@ Only those go into inverted lists, so a passage found in many documents makes
 no long ones.
 
 1. Documents with equal shingle sets are represented by the smallest id.
-2. Documents that meet in an inverted list, directly or through others, form
-   a candidate group. Groups only bound where links can be.
+2. Documents that meet in an inverted list are compared by their sketches.
+   Those that may be similar, directly or through others, form a candidate
+   group. Groups only bound where links can be.
 3. Each group is cut into blocks of bounded size, and each pair of blocks is
    one task's work: sketch overlaps drop pairs that can't be similar, full
    shingle sets decide the rest. A pair of blocks returns no more edges than
@@ -38,6 +39,10 @@ SKETCH_SIZE = 32
 #: Weight of a block: its shingles and DOCUMENT_WEIGHT for each document, which bounds its memory.
 BLOCK_WEIGHT = 1_200_000
 DOCUMENT_WEIGHT = 1_000
+#: Documents of an inverted list that are compared at once; longer lists are cut into such blocks.
+LIST_BLOCK = 2_048
+#: About as many entries of short lists are handled together.
+LIST_ROWS = 20_000
 
 
 def least_shared(percent: int) -> int:
@@ -68,8 +73,49 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return texts(docs).mapInArrow(rows, "doc_id long, n_shingles long, set_id binary, sketch array<long>")
 
 
+def block_pairs(members: DataFrame) -> DataFrame:
+    """``members`` once for each pair of blocks (low, high) that they belong to, given the number of ``blocks``."""
+    return (members.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .where("own != other or blocks = 1")
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other"))
+
+
+def likely_groups(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, group): documents that may be similar, directly or through others.
+
+    ``listed`` has the inverted lists as (doc_id, value), ``sets`` the sketches
+    as (doc_id, sketch). Only documents of one list are compared. Documents
+    that merely share a passage don't join a group, so groups don't grow
+    together as documents are added.
+    """
+    heads = listed.groupBy("value").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.sum(
+        F.xxhash64("doc_id").cast("decimal(38,0)")).alias("names")).where("n > 1")
+    # Lists of the same documents are compared once.
+    lists = saved(heads.groupBy("n", "first", "names").agg(F.min("value").alias("value")).select("value", "n"))
+    parts = (lists.agg(F.sum("n")).first()[0] or 0) // LIST_ROWS + 1
+    placed = block_pairs(listed.join(lists.withColumn("blocks", F.ceil(F.col("n") / LIST_BLOCK)), "value"))
+
+    def edges(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([("value", "ascending"), ("doc_id", "ascending")])
+        ids, value = (table.column(x).to_numpy() for x in ("doc_id", "value"))
+        sketch = table.column("sketch").combine_chunks()
+        held, until = sketch.flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(sketch.value_lengths().to_numpy()))
+        starts = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+        first = np.concatenate([a + _connected(_likely([held[until[i]:until[i + 1]] for i in range(a, b)], percent))
+                                for a, b in zip(starts, np.append(starts[1:], len(ids)), strict=True)])
+        moved = np.flatnonzero(first != np.arange(len(first)))
+        return pa.table({"a": ids[moved], "b": ids[first[moved]]})
+
+    found = (placed.join(sets.select("doc_id", "sketch"), "doc_id")
+             .select("doc_id", "value", "sketch", "low", "high", F.pmod(F.xxhash64("value"), F.lit(parts)).alias("part"))
+             .groupBy("part", "low", "high").applyInArrow(edges, "a long, b long"))
+    groups = saved(connected_components(found).toDF("doc_id", "group"))
+    return groups.union(groups.select("group", "group").distinct())
+
+
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, group): documents that share rare sketch values, directly or through others."""
+    """(doc_id, group): documents that share rare sketch values and may be similar, directly or through others."""
     values = sets.select("doc_id", F.size("sketch").alias("n"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("df"), F.min("doc_id").alias("first")).where("df > 1")
     own = Window.partitionBy("doc_id")
@@ -78,11 +124,7 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     least = F.ceil(F.col("n") * least_shared(percent) / SKETCH_SIZE)
     listed = (values.join(shared, "value").withColumn("rank", rank)
               .where(F.col("rank") <= F.col("n") - least + 1).select("doc_id", "value"))
-    listed = saved(listed)
-    heads = listed.groupBy("value").agg(F.min("doc_id").alias("first"))
-    edges = listed.join(heads, "value").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    found = connected_components(edges).toDF("doc_id", "group")
-    return found.union(found.select("group", "group").distinct())
+    return likely_groups(saved(listed), sets, percent)
 
 
 def _shared_counts(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
@@ -105,31 +147,40 @@ def _shared_counts(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
     return counts
 
 
+def _likely(sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sets share so many retained values that they may be similar."""
+    least = np.array([-(-len(x) * least_shared(percent) // SKETCH_SIZE) for x in sketches])
+    likely = _shared_counts(sketches) >= np.minimum(least[:, None], least)
+    np.fill_diagonal(likely, False)
+    return likely
+
+
+def _connected(link: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix, the first row that its links lead to."""
+    first, left = np.arange(len(link)), link.any(axis=1)
+    for i in np.flatnonzero(left):
+        if left[i]:
+            reached = front = np.arange(len(link)) == i
+            while front.any():
+                front = link[front].any(axis=0) & ~reached
+                reached = reached | front
+            first[reached] = i
+            left &= ~reached
+    return first
+
+
 def linked_components(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the index of the first set that links connect it to.
 
     Sets are linked if 100 * intersection >= percent * union.
     """
     first = np.arange(len(sets))
-    sketch = [x[:SKETCH_SIZE] for x in sets]
-    least = np.array([-(-len(x) * least_shared(percent) // SKETCH_SIZE) for x in sketch])
-    likely = _shared_counts(sketch) >= np.minimum(least[:, None], least)
-    np.fill_diagonal(likely, False)
-    some = np.flatnonzero(likely.any(axis=1))
+    some = np.flatnonzero(_likely([x[:SKETCH_SIZE] for x in sets], percent).any(axis=1))
     if not len(some):
         return first
     shared = _shared_counts([sets[i] for i in some]).astype(np.int64)
     size = np.diag(shared)
-    link = 100 * shared >= percent * (size[:, None] + size - shared)
-    left = np.ones(len(some), bool)
-    for i in range(len(some)):
-        if left[i]:
-            reached = front = np.arange(len(some)) == i
-            while front.any():
-                front = link[front].any(axis=0) & ~reached
-                reached = reached | front
-            first[some[reached]] = some[i]
-            left &= ~reached
+    first[some] = some[_connected(100 * shared >= percent * (size[:, None] + size - shared))]
     return first
 
 
@@ -139,11 +190,7 @@ def similar_edges(docs: DataFrame, groups: DataFrame, sizes: DataFrame, shingle_
     members = groups.join(sizes, "doc_id")
     blocks = members.groupBy("group").agg(
         F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT) / BLOCK_WEIGHT).alias("blocks"))
-    placed = (members.join(blocks, "group")
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .where("own != other or blocks = 1")
-              .select("doc_id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    placed = block_pairs(members.join(blocks, "group"))
     wanted = placed.groupBy("doc_id").agg(F.collect_list(F.struct("group", "low", "high")).alias("places"))
 
     def edges(table: pa.Table) -> pa.Table:

@@ -13,8 +13,9 @@ many documents make no long lists. Under both
 rules, sets of the least similarity shared a signature in all of 200,000
 simulated pairs of each size.
 
-Sets that share one form candidate groups, directly or through others. Which
-of them are linked is decided on full shingle sets, block by block.
+Sets that share one are compared by their smallest hashes. Those that may be
+similar form candidate groups, directly or through others. Which of them are
+linked is decided on full shingle sets, block by block.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tonal.llm.components import connected_components
 from tonal.llm.frames import saved, texts
-from tonal.llm.near_duplicates import similar_edges
+from tonal.llm.near_duplicates import SKETCH_SIZE, likely_groups, similar_edges
 from tonal.llm.words import mix, shingle_set, text_rows
 from tonal.sources.tables import read_table
 
@@ -107,12 +108,9 @@ def signatures(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, group): sets that share a signature, directly or through others."""
-    signed = saved(signatures(sets, percent))
-    heads = signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    edges = signed.join(heads, "signature").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    found = connected_components(edges).toDF("doc_id", "group")
-    return found.union(found.select("group", "group").distinct())
+    """(doc_id, group): sets that share a signature and may be similar, directly or through others."""
+    signed = saved(signatures(sets, percent).toDF("doc_id", "value"))
+    return likely_groups(signed, sets.select("doc_id", F.slice("features", 1, SKETCH_SIZE).alias("sketch")), percent)
 
 
 def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
