@@ -1,8 +1,10 @@
 """Corrections and related searches against all pairs, on searches made up for these tests."""
 
+import math
 import random
 from collections import Counter
 
+from tonal.operators import suggestions
 from tonal.operators.suggestions import related_searches, similar_texts, suggest_corrections
 
 
@@ -58,3 +60,21 @@ def test_related_searches_with_busy_sessions_equal_all_pairs(spark):
     requests = spark.createDataFrame(rows * 2, "session string, search_kind string, query_text string")
     for busy in (1000, 8):
         assert sorted(map(tuple, related_searches(requests, busy=busy).collect())) == sorted(expected)
+
+
+def test_word_search_in_several_blocks_equals_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "SEARCHES_TOGETHER", 7)
+    monkeypatch.setattr(suggestions, "RECORDINGS_TOGETHER", 11)
+    names = ["suite", "trio", "minor", "major", "largo", "no", "7"]
+    words = lambda i, n: [x for k, x in enumerate(names) if (i * 2654435761 >> k + 8) % n == 0]
+    recordings = {i: set(words(i, 2)) for i in range(60)}
+    texts = [" ".join(words(i + 500, 3)) for i in range(40)]
+    catalog = spark.createDataFrame([(i, None, " ".join(x), None, "all") for i, x in recordings.items()],
+                                    "id long, composer string, composition string, movement string, catalog_name string")
+    found = suggestions.search_by_words(spark.createDataFrame([(x,) for x in [*texts, None]], "query_text string"), catalog, 3)
+    weight = {x: round(1000 * math.log(60 / sum(x in r for r in recordings.values()))) for x in names}
+    expected = set()
+    for text in texts:
+        scores = sorted((-sum(weight[x] for x in r & set(text.split())), i) for i, r in recordings.items())
+        expected |= {(text, k + 1, i, -score) for k, (score, i) in enumerate(scores[:3]) if score}
+    assert sorted(map(tuple, found.collect())) == sorted(expected)

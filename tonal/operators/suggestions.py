@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonal.functions.text import composer_key, full_title, search_text, text_words
 from tonal.functions.theory import PITCH_NAMES, chord_vocabulary
 from tonal.operators.ranking import top_k_per_group
+from tonal.session import checkpoint_root, ship_library
 
 MOST_EDITS = 2
 #: Different searches beyond which a session's pairs aren't listed one by one.
 BUSY_SESSION = 1000
+#: Search texts, and recordings, that are matched by their words in one task.
+SEARCHES_TOGETHER = 20_000
+RECORDINGS_TOGETHER = 50_000
 
 
 def existing_texts(spark: SparkSession, catalog: DataFrame) -> DataFrame:
@@ -127,21 +134,72 @@ def related_searches(requests: DataFrame, top: int = 5, busy: int = BUSY_SESSION
                          F.col("n").alias("n_sessions"))
 
 
+def _best_matches(searches: pa.Table, recordings: pa.Table, top: int) -> pa.Table:
+    """(words, id, score): the ``top`` recordings for each set of words, ties by smaller id."""
+    recordings = recordings.sort_by("id")
+    ids, n = recordings.column("id").to_numpy(), len(recordings)
+    listed = recordings.column("weights").combine_chunks()
+    word, weight = listed.flatten().field("word"), listed.flatten().field("weight").to_numpy()
+    names = pc.unique(word)
+    code = pc.index_in(word, names).to_numpy()
+    order = np.argsort(code, kind="stable")
+    ends = np.cumsum(np.bincount(code, minlength=len(names)))
+    held = np.split(np.repeat(np.arange(n), listed.value_lengths().to_numpy())[order], ends[:-1])
+    weights = weight[order][ends - 1]
+    words = searches.column("words").combine_chunks()
+    asked = pc.fill_null(pc.index_in(words.flatten(), names), -1).to_numpy()
+    until = np.cumsum(words.value_lengths().to_numpy())
+    later, found = np.arange(n)[::-1], []
+    for first, last in zip(np.append(0, until[:-1]), until, strict=True):
+        score = np.zeros(n, np.int64)
+        for x in asked[first:last]:
+            if x >= 0:
+                score[held[x]] += weights[x]
+        order = score * n + later
+        best = np.argpartition(order, n - top)[n - top:] if n > top else np.arange(n)
+        best = best[score[best] > 0]
+        found.append((best, score[best]))
+    best, score = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.table({"words": words.take(pa.array(np.repeat(np.arange(len(words)), [len(x) for x, _ in found]))),
+                     "id": ids[best], "score": score})
+
+
 def search_by_words(texts: DataFrame, catalog: DataFrame, top: int = 10) -> DataFrame:
     """(query_text, rank, id, score): the recordings that share the rarest words with each text.
 
     A word weighs 1000 * ln(recordings / recordings with the word). Texts with
     the same words are answered once. Words that all recordings have weigh
-    nothing and are left out of the join.
+    nothing and are left out. Common words would join most recordings with
+    most texts, so blocks of both meet instead, and each block of recordings
+    returns its ``top`` ones for a text.
     """
+    ship_library(texts.sparkSession)
     fields = [F.coalesce(c, F.lit("")) for c in ("composer", "composition", "movement", "catalog_name")]
+    n_recordings = catalog.count()
     held = catalog.select("id", F.explode(text_words(F.concat_ws(" ", *fields))).alias("word"))
-    share = F.count("*") / F.lit(catalog.count())
+    share = F.count("*") / F.lit(n_recordings)
     weights = held.groupBy("word").agg(F.round(-1000 * F.log(share)).cast("bigint").alias("weight")).where("weight > 0")
+    recordings = held.join(weights, "word").groupBy("id").agg(F.collect_list(F.struct("word", "weight")).alias("weights"))
+    checkpoint_root(texts.sparkSession)
     asked = texts.where("query_text is not null").select("query_text").distinct().withColumn(
-        "words", F.array_sort(text_words(F.col("query_text"))))
-    sets = asked.select("words").distinct()
-    scores = (sets.select("words", F.explode("words").alias("word")).join(weights, "word").join(held, "word")
-              .groupBy("words", "id").agg(F.sum("weight").alias("score")))
-    best = top_k_per_group(scores, ["words"], [F.col("score").desc(), F.col("id")], top)
+        "words", F.array_sort(text_words(F.col("query_text")))).checkpoint()
+    sets = asked.where(F.size("words") > 0).select("words").distinct()
+    slices, blocks = asked.count() // SEARCHES_TOGETHER + 1, n_recordings // RECORDINGS_TOGETHER + 1
+
+    def place(column: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(n))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    def matches(some: pa.Table, of: pa.Table) -> pa.Table:
+        if len(some) and len(of):
+            return _best_matches(some, of, top)
+        return pa.schema([("words", pa.list_(pa.string())), ("id", pa.int64()), ("score", pa.int64())]).empty_table()
+
+    placed_sets = sets.select("words", place("words", slices).alias("slice"), every(blocks).alias("block"))
+    placed = recordings.select("id", "weights", place("id", blocks).alias("block"), every(slices).alias("slice"))
+    scores = (placed_sets.groupBy("slice", "block").cogroup(placed.groupBy("slice", "block"))
+              .applyInArrow(matches, "words array<string>, id bigint, score bigint"))
+    best = top_k_per_group(scores, ["words"], [F.col("score").desc(), F.col("id")], top, salt_buckets=1)
     return asked.join(best, "words").select("query_text", "rank", "id", "score")
