@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonal.functions.theory import PITCH_NAMES, chord_vocabulary
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
-from tonal.sources.notes import read_note_files
+from tonal.sources.notes import kept_note_lines, read_note_files
 
 NOTE_ROW_SCHEMA = ("source_file string, line_no int, start_time string, end_time string, "
                    "instrument_id string, note_id string, measure string, beat string, "
@@ -212,3 +212,17 @@ def test_section_keys_follow_a_modulation(spark):
     got = {r["section"]: (r["first_measure"], r["last_measure"], r["song_key"])
            for r in key_ops.section_keys(weights_by_measure(notes)).collect()}
     assert got == {0: (0, 15, "C Major"), 1: (16, 31, "A Minor")}
+
+
+def test_nearby_lines_stay_together_without_copies(spark):
+    fields = ["start_time", "end_time", "note_id", "measure"]
+    rows = [("a/2001.csv", i, str(i), str(i + 5), "60", str(i // 20)) for i in [*range(1, 1000), *range(1, 50)]]
+    notes = spark.createDataFrame(rows, ["source_file", "line_no", *fields])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = kept_note_lines(notes, fields).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted(r["line_no"] for r in found) == list(range(1, 1000))
+    assert len({r["task"] for r in found}) == 1
