@@ -8,7 +8,7 @@ most one join on id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonal.functions.parsing import is_digits
@@ -18,6 +18,10 @@ from tonal.operators.sequences import find_progression, global_positions, positi
 ALL = "*"
 RESULT_COLUMNS = ["id", "composition", "movement", "composer", "ensemble", "seconds", "song_key"]
 CATALOG_FIELDS = ["composer", "composition", "movement"]
+#: Stretches of one repeated chord by which a progression is looked up at once.
+PIECE = 8
+#: Stretches of one recording that a task orders in one go.
+BLOCK_STRETCHES = 1 << 12
 
 
 def _match(df: DataFrame, column, text: str) -> DataFrame:
@@ -142,29 +146,83 @@ def replay_search_log(requests: DataFrame, metadata: DataFrame, keys_table: Data
     return simple.unionByName(prog)
 
 
-def progression_runs(texts: DataFrame, placed_chords: DataFrame) -> DataFrame:
-    """(text, id, start): where each progression text occurs among chord rows placed by ``_gpos``.
+def equal_stretches(placed_chords: DataFrame) -> DataFrame:
+    """(id, at, chord_value, n): the stretches of one repeated chord, numbered in the order of ``_gpos``."""
+    rows = placed_chords.select("id", "_gpos", "chord_value")
+    before = rows.select((F.col("_gpos") + 1).alias("_gpos"), F.col("id").alias("_id"), F.col("chord_value").alias("_value"))
+    goes_on = F.col("id").eqNullSafe(F.col("_id")) & F.col("chord_value").eqNullSafe(F.col("_value"))
+    begun = global_positions(rows.join(before, "_gpos", "left").where(~goes_on).drop("_id", "_value"), ["_gpos"], "at")
+    following = begun.select((F.col("at") - 1).alias("at"), F.col("_gpos").alias("_end"))
+    last = rows.agg((F.max("_gpos") + 1).alias("_last"))
+    return begun.join(following, "at", "left").crossJoin(F.broadcast(last)).select(
+        "id", "at", "chord_value", (F.coalesce("_end", "_last") - F.col("_gpos")).alias("n"))
 
-    All texts are matched in one pass. Only rows with a progression's rarest
-    chord can be part of it, so they alone propose starts; the rows that would
-    have to follow are then looked up by position and name.
+
+def _next_stretches(stretches: DataFrame) -> DataFrame:
+    """(id, at, ahead): each stretch with those after it in the recording, ``PIECE`` in all.
+
+    A long recording is cut into blocks; the first stretches of a block also go to the block before it.
+    """
+    block = lambda at: F.floor(at / BLOCK_STRETCHES)
+    dealt = stretches.withColumn("_block", F.explode(F.array_distinct(
+        F.array(block(F.col("at")), block(F.col("at") - (PIECE - 1))))))
+    ahead = Window.partitionBy("id", "_block").orderBy("at").rowsBetween(0, PIECE - 1)
+    return (dealt.withColumn("ahead", F.collect_list(F.struct("chord_value", "n")).over(ahead))
+            .where(F.col("_block") == block(F.col("at"))).select("id", "at", "ahead"))
+
+
+def _heads(rows: DataFrame, stretches: Column, size: Column) -> DataFrame:
+    """Add what the first ``size`` stretches must agree on, and the lengths of the first and last of them."""
+    return rows.withColumns({
+        "names": F.slice(stretches["chord_value"], 1, size), "inner": F.slice(stretches["n"], 2, F.greatest(size - 2, F.lit(0))),
+        "first": F.get(stretches, F.lit(0))["n"], "last": F.get(stretches, size - 1)["n"]})
+
+
+def progression_hits(texts: DataFrame, placed_chords: DataFrame) -> DataFrame:
+    """(text, id, n): how often each progression text occurs in each recording, for chord rows placed by ``_gpos``.
+
+    Texts and recordings are compared by their stretches of one repeated
+    chord. A progression of one chord fits several times into a longer
+    stretch. Any other fits where the inner stretches are equally long and the
+    outer ones long enough. So each place in a recording is looked up once for
+    each number of stretches, however many texts there are. Progressions of
+    more than ``PIECE`` stretches are found by their first ones, and the rest
+    is looked up by position.
     """
     names = F.filter(F.split(F.col("text"), " "), lambda x: x != "")
-    elements = texts.select("text", F.size(names).alias("k"), F.posexplode(names).alias("j", "chord_value"))
-    counts = placed_chords.groupBy("chord_value").agg(F.count("*").alias("n"))
-    rarest = (elements.join(counts, "chord_value", "left")
-              .groupBy("text").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "j", "chord_value")).alias("rare"))
-              .select("text", "rare.j", "rare.chord_value"))
-    starts = placed_chords.join(rarest, "chord_value").select("text", "id", (F.col("_gpos") - F.col("j")).alias("start"))
-    wanted = starts.join(elements, "text").withColumn("_gpos", F.col("start") + F.col("j"))
-    return (wanted.join(placed_chords.select("id", "_gpos", "chord_value"), ["id", "_gpos", "chord_value"])
-            .groupBy("text", "id", "start", "k").agg(F.count("*").alias("n")).where("n = k").select("text", "id", "start"))
+    order = Window.partitionBy("text").orderBy("i")
+    wanted = (texts.select("text", F.size(names).alias("k"), F.posexplode(names).alias("i", "chord_value"))
+              .withColumn("before", F.lag("chord_value").over(order)).where("before is null or before != chord_value")
+              .withColumn("n", (F.coalesce(F.lead("i").over(order), "k") - F.col("i")).cast("bigint"))
+              .groupBy("text").agg(F.array_sort(F.collect_list(F.struct("i", "chord_value", "n"))).alias("own"))
+              .withColumn("size", F.size("own")))
+    stretches = equal_stretches(placed_chords)
+    ahead = _next_stretches(stretches)
+
+    short = _heads(wanted.where(F.col("size") <= PIECE), F.col("own"), F.col("size")).select(
+        "text", "size", "names", "inner", F.col("first").alias("least_first"), F.col("last").alias("least_last"))
+    sizes = F.broadcast(short.select("size").distinct())  # PIECE rows at most
+    places = (_heads(ahead.join(sizes, F.size("ahead") >= F.col("size")), F.col("ahead"), F.col("size"))
+              .groupBy("id", "names", "inner", "first", "last").agg(F.count("*").alias("places")))
+    fitting = F.when(F.col("size") == 1, F.col("first") - F.col("least_first") + 1).otherwise(1)
+    found = (places.join(short, ["names", "inner"]).where("first >= least_first and last >= least_last")
+             .groupBy("text", "id").agg(F.sum(F.col("places") * fitting).alias("n")))
+
+    long = _heads(wanted.where(F.col("size") > PIECE), F.col("own"), F.lit(PIECE)).withColumnRenamed("first", "least_first")
+    begun = (_heads(ahead.where(F.size("ahead") == PIECE), F.col("ahead"), F.lit(PIECE)).drop("ahead")
+             .join(long, ["names", "inner", "last"]).where("first >= least_first"))
+    rest = (begun.select("text", "id", "at", "size", F.posexplode("own").alias("k", "x")).where(F.col("k") >= PIECE)
+            .select("text", "id", F.col("at").alias("start"), "size", "k", (F.col("at") + F.col("k")).alias("at"),
+                    "x.chord_value", F.col("x.n").alias("least")))
+    whole = (rest.join(stretches, ["id", "at", "chord_value"]).where("n = least or (k = size - 1 and n > least)")
+             .groupBy("text", "id", "start", "size").agg(F.count("*").alias("same")).where(F.col("same") == F.col("size") - PIECE))
+    return found.unionByName(whole.groupBy("text", "id").agg(F.count("*").alias("n")))
 
 
 def progression_hit_counts(texts: DataFrame, chords_table: DataFrame) -> DataFrame:
     """(text, n): matches of each progression text in the chords table."""
     placed = positioned_chords(chords_table.select("id", "measure", "chord_value"))
-    matched = progression_runs(texts, placed).groupBy("text").agg(F.count("*").alias("n"))
+    matched = progression_hits(texts, placed).groupBy("text").agg(F.sum("n").alias("n"))
     return texts.join(matched, "text", "left").select(
         "text", F.coalesce("n", F.lit(0)).alias("n"))
 
@@ -194,7 +252,6 @@ def result_pages(requests: DataFrame, metadata: DataFrame, saved_keys: DataFrame
                                               ["search_kind", "query_text"])
     order = F.col("measure").cast("decimal(38,0)")
     placed = global_positions(chords, ["id", order, "chord_id"], "_gpos")
-    runs = progression_runs(texts.where(is_progression).select(F.col("query_text").alias("text")), placed)
-    of_runs = runs.groupBy(F.lit("chord").alias("search_kind"), F.col("text").alias("query_text"), "id").agg(
-        F.count("*").alias("n_hits"))
+    runs = progression_hits(texts.where(is_progression).select(F.col("query_text").alias("text")), placed)
+    of_runs = runs.select(F.lit("chord").alias("search_kind"), F.col("text").alias("query_text"), "id", F.col("n").alias("n_hits"))
     return found.select("search_kind", "query_text", "id", "n_hits").union(of_runs)
