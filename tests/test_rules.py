@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tonal.functions.theory import PITCH_NAMES, chord_vocabulary
 from tonal.operators import chords as chord_ops
 from tonal.operators import keys as key_ops
-from tonal.sources.notes import kept_note_lines, read_note_files
+from tonal.sources.notes import NOTE_TEXT_FIELDS, kept_note_lines, read_note_files
 
 NOTE_ROW_SCHEMA = ("source_file string, line_no int, start_time string, end_time string, "
                    "instrument_id string, note_id string, measure string, beat string, "
@@ -226,3 +226,12 @@ def test_nearby_lines_stay_together_without_copies(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert sorted(r["line_no"] for r in found) == list(range(1, 1000))
     assert len({r["task"] for r in found}) == 1
+
+
+def test_notes_are_moved_as_numbers(spark):
+    columns = ", ".join(f"{name} string" for name in ["source_file", *NOTE_TEXT_FIELDS])
+    plan = read_note_files(spark.createDataFrame([], f"{columns}, line_no int"))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    assert {"start_time: bigint", "end_time: bigint", "beat: double"} <= {
+        f"{x.name()}: {x.dataType().sql().lower()}" for x in (plan.output().apply(i) for i in range(plan.output().size()))}
