@@ -8,8 +8,10 @@ from collections import Counter
 import sentencepiece
 from tokenizers import Tokenizer
 
+from tonal.llm import alignments
 from tonal.llm.alignments import token_alignments
 from tonal.llm.vocabulary import default_piece_model, default_vocabulary, printed_bytes
+from tonal.session import fresh_dir
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -79,3 +81,15 @@ def test_texts_that_end_in_a_space_or_hold_no_new_word(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignments(docs, default_vocabulary(), default_piece_model()).collect() == []
+
+
+def test_no_file_holds_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(alignments, "FILE_BLOCKS", 2)
+    monkeypatch.setattr(alignments, "blocks", lambda values: ([x] for x in values))
+    kept = []
+    monkeypatch.setattr(alignments, "fresh_dir", lambda *x: kept.append(fresh_dir(*x)) or kept[-1])
+    rows = [(i, f"text {i}") for i in range(7)]
+    found = token_alignments(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1),
+                             default_vocabulary(), default_piece_model())
+    assert sorted(map(tuple, found.collect())) == sorted(expected(rows))
+    assert len(spark.read.parquet(kept[0]).inputFiles()) == 4

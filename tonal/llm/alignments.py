@@ -41,7 +41,9 @@ STRETCH = 256
 #: Links of a group beyond which they are counted by ids, not one by one.
 LARGE_GROUP = 4096
 #: Texts are encoded by word. Words are remembered until they have more characters than this together.
-MOST_CHARS = 1 << 23
+MOST_CHARS = 1 << 21
+#: Blocks of documents in one file. Spark reads up to 4096 rows at once, and a block is a row of about a megabyte.
+FILE_BLOCKS = 32
 _SPACE = r"\x09-\x0d\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No token of either kind reaches over such a place. A space that ends a text stays with the word before it,
 #: since B encodes an empty string as nothing.
@@ -286,7 +288,7 @@ def token_alignments(docs: DataFrame, vocabulary: str, pieces: bytes) -> DataFra
     their own; an empty table returns no rows.
     """
     path = fresh_dir(docs.sparkSession, "alignments")
-    aligned_blocks(docs, vocabulary, pieces).write.parquet(path)
+    aligned_blocks(docs, vocabulary, pieces).write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(path)
     aligned, sent = (docs.sparkSession.read.schema(ALIGNED).parquet(path) for _ in range(2))
     own = sent.select("block", F.posexplode(F.arrays_zip("a", "b")).alias("place", "x")).select("block", "place", "x.*")
     totals = own.join(link_counts(sent), ["a", "b"]).select("block", "place", "n", "best")
