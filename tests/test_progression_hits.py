@@ -51,3 +51,13 @@ def test_work_does_not_grow_with_texts_times_chords(spark):
     found = search.progression_hits(spark.createDataFrame(texts, "text string"), placed)
     assert {(x["text"].count("C"), x["id"], x["n"]) for x in found.collect()} == {
         (n, song, 901 - n) for n in range(2, 300) for song in range(5)}
+
+
+def test_only_places_that_may_be_asked_for_are_counted(spark):
+    rows = [(1, i, x) for i, x in enumerate(["C", "G", "Am", "C", "G", "F"])]
+    placed = positioned_chords(spark.createDataFrame(rows, "id long, measure int, chord_value string"))
+    found = search.progression_hits(spark.createDataFrame([("C G",)], "text string"), placed)
+    assert [tuple(x) for x in found.collect()] == [("C G", 1, 2)]
+    lines = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    counted = next(i for i, x in enumerate(lines) if "AS places" in x)
+    assert "LeftSemi" in "".join(lines[counted:counted + 3])

@@ -22,6 +22,8 @@ CATALOG_FIELDS = ["composer", "composition", "movement"]
 PIECE = 8
 #: Stretches of one recording that a task orders in one go.
 BLOCK_STRETCHES = 1 << 12
+#: Numbers by which chord names that no search asks for are left out early.
+NAME_HASHES = 1 << 13
 
 
 def _match(df: DataFrame, column, text: str) -> DataFrame:
@@ -185,7 +187,8 @@ def progression_hits(texts: DataFrame, placed_chords: DataFrame) -> DataFrame:
     chord. A progression of one chord fits several times into a longer
     stretch. Any other fits where the inner stretches are equally long and the
     outer ones long enough. So each place in a recording is looked up once for
-    each number of stretches, however many texts there are. Progressions of
+    each number of stretches, however many texts there are, and only places
+    whose chord names may be asked for are counted. Progressions of
     more than ``PIECE`` stretches are found by their first ones, and the rest
     is looked up by position.
     """
@@ -202,7 +205,10 @@ def progression_hits(texts: DataFrame, placed_chords: DataFrame) -> DataFrame:
     short = _heads(wanted.where(F.col("size") <= PIECE), F.col("own"), F.col("size")).select(
         "text", "size", "names", "inner", F.col("first").alias("least_first"), F.col("last").alias("least_last"))
     sizes = F.broadcast(short.select("size").distinct())  # PIECE rows at most
-    places = (_heads(ahead.join(sizes, F.size("ahead") >= F.col("size")), F.col("ahead"), F.col("size"))
+    asked = lambda rows: rows.withColumn("asked", F.pmod(F.xxhash64("names"), F.lit(NAME_HASHES)))
+    asked_for = F.broadcast(asked(short).select("size", "asked").distinct())  # PIECE * NAME_HASHES rows at most
+    places = (asked(_heads(ahead.join(sizes, F.size("ahead") >= F.col("size")), F.col("ahead"), F.col("size")))
+              .join(asked_for, ["size", "asked"], "left_semi")
               .groupBy("id", "names", "inner", "first", "last").agg(F.count("*").alias("places")))
     fitting = F.when(F.col("size") == 1, F.col("first") - F.col("least_first") + 1).otherwise(1)
     found = (places.join(short, ["names", "inner"]).where("first >= least_first and last >= least_last")
